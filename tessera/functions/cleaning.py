@@ -73,7 +73,7 @@ def sale_date(c: Column | str) -> Column:
     iso = F.format_string("20%s-%s-%s", F.regexp_extract(text, SALE_TIME_PATTERN, 3),
                           F.lpad(F.regexp_extract(text, SALE_TIME_PATTERN, 1), 2, "0"),
                           F.lpad(F.regexp_extract(text, SALE_TIME_PATTERN, 2), 2, "0"))
-    return F.when(ok, F.try_to_date(iso, F.lit("yyyy-MM-dd")))
+    return F.when(ok, F.try_to_date(iso, "yyyy-MM-dd"))
 
 
 EVENT_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,9})?$"
