@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tessera.operators import auth
+from tessera.operators import auth, graph
 from tessera.sources.tables import read_auth_log
 
 
@@ -82,3 +82,7 @@ def login_bursts(spark: SparkSession, folder: str) -> DataFrame:
 
 def login_sessions(spark: SparkSession, folder: str) -> DataFrame:
     return auth.login_sessions(read_auth_log(spark, folder))
+
+
+def ip_login_components(spark: SparkSession, folder: str) -> DataFrame:
+    return graph.ip_login_components(read_auth_log(spark, folder))

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tessera.operators import text
+from tessera.operators import similarity, sketches, text
 from tessera.sources.tables import read_corpus_files
 
 
@@ -55,3 +55,19 @@ def top_terms_per_document(spark: SparkSession, folder: str) -> DataFrame:
 
 def duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     return text.duplicate_documents(read_corpus_files(spark, folder))
+
+
+def approx_distinct_terms(spark: SparkSession, folder: str) -> DataFrame:
+    return sketches.approx_distinct_terms(_docs(spark, folder))
+
+
+def approx_top_terms(spark: SparkSession, folder: str) -> DataFrame:
+    return sketches.heavy_hitters(_docs(spark, folder))
+
+
+def document_similarity_topk(spark: SparkSession, folder: str) -> DataFrame:
+    return similarity.similar_documents(tf_idf(spark, folder), 5)
+
+
+def document_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    return similarity.document_clusters(tf_idf(spark, folder))
