@@ -128,7 +128,7 @@ def login_activity_by_account(raw: DataFrame) -> DataFrame:
 
 def hourly_logins_per_ip(raw: DataFrame) -> DataFrame:
     """``(ip, hour_start, n_events, n_logins)`` for LOGIN events."""
-    events = _login_events(dedup_events(clean_auth_log(raw)), require="ts")
+    events = login_events(dedup_events(clean_auth_log(raw)), require="ts")
     return events.groupBy("ip", F.date_trunc("hour", "ts").alias("hour_start")).agg(
         F.count(F.lit(1)).alias("n_events"), F.count_distinct("login").alias("n_logins"))
 
@@ -153,7 +153,8 @@ def late_arrivals(raw: DataFrame, min_delay_seconds: int = 300) -> DataFrame:
         .where(F.col("delay_seconds") > min_delay_seconds)
 
 
-def _login_events(events: DataFrame, require: str = "epoch_s") -> DataFrame:
+def login_events(events: DataFrame, require: str = "epoch_s") -> DataFrame:
+    """Cleaned events whose action is exactly LOGIN, with address, login and time."""
     return events.where((F.col("action") == LOGIN) & F.col("ip").isNotNull()
                         & F.col("login").isNotNull() & F.col(require).isNotNull())
 
@@ -173,21 +174,27 @@ def event_gaps(raw: DataFrame, bucket_seconds: int = SECONDS_BUCKET) -> DataFram
                        (F.col("epoch_s") - F.col("prev_epoch_s")).alias("gap_seconds"))
 
 
-def adjacent_login_pairs(raw: DataFrame, bucket_seconds: int = SECONDS_BUCKET) -> DataFrame:
-    """Neighbouring LOGIN events of one address by different logins.
+def login_pairs(events: DataFrame, bucket_seconds: int = SECONDS_BUCKET) -> DataFrame:
+    """Neighbouring events of one address by different logins, from cleaned events.
 
-    ``(ip, prev_login, login, epoch_s, gap_seconds)`` with no bound on the gap.
-    Redelivered copies add nothing: a copy sorts next to its original and has
-    the same login, so the pair it forms is dropped.
+    ``events`` holds ``(ip, login, epoch_s)`` rows, already restricted to one
+    action and free of NULLs.  Returns ``(ip, prev_login, login, epoch_s,
+    gap_seconds)`` with no bound on the gap.  Redelivered copies add nothing:
+    a copy sorts next to its original and has the same login, so the pair it
+    forms is dropped.
     """
-    events = _login_events(clean_auth_log(raw)).select("ip", "login", "epoch_s")
-    prev = with_previous(events, ["ip"], "epoch_s", ["login"], ["login", "epoch_s"],
-                         bucket_seconds)
+    prev = with_previous(events.select("ip", "login", "epoch_s"), ["ip"], "epoch_s", ["login"],
+                         ["login", "epoch_s"], bucket_seconds)
     pairs = prev.where(F.col("prev_login").isNotNull() & (F.col("prev_login") != F.col("login")))
     return pairs.select("ip", "prev_login", "login", "epoch_s",
                         (F.col("epoch_s") - F.col("prev_epoch_s")).alias("gap_seconds"))
 
 
+def adjacent_login_pairs(raw: DataFrame, bucket_seconds: int = SECONDS_BUCKET) -> DataFrame:
+    """Neighbouring LOGIN events of one address by different logins (see :func:`login_pairs`)."""
+    return login_pairs(login_events(clean_auth_log(raw)), bucket_seconds)
+
+
 def suspicious_logins(raw: DataFrame, max_gap_seconds: int = SUSPICIOUS_GAP_SECONDS,
                       bucket_seconds: int = SECONDS_BUCKET) -> DataFrame:
     """Neighbouring LOGINs from one address by different logins at most ``max_gap_seconds`` apart."""
@@ -233,7 +240,7 @@ def login_bursts(raw: DataFrame, max_gap_seconds: int = SUSPICIOUS_GAP_SECONDS,
     ``(ip, start_s, end_s, n_events, n_logins)`` for runs with at least
     ``min_logins`` distinct logins; events count once per ``event_id``.
     """
-    events = dedup_events(_login_events(clean_auth_log(raw))) \
+    events = dedup_events(login_events(clean_auth_log(raw))) \
         .select("ip", "login", "epoch_s")
     runs = run_starts(events, ["ip"], "epoch_s", ["login"], max_gap_seconds, bucket_seconds,
                       "start_s")
