@@ -39,8 +39,7 @@ def read_text_corpus(spark: SparkSession, folder: str, glob: str = "*") -> DataF
     """
     names = spark.createDataFrame([(n,) for n in _list_files(spark, folder, glob)],
                                   "doc_id string")
-    bodies = (spark.read.option("wholetext", True).option("pathGlobFilter", glob)
-              .text(folder)
+    bodies = (spark.read.text(folder, wholetext=True, pathGlobFilter=glob)
               .select(F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"),
                                              F.lit("%2B"))).alias("doc_id"),
                       F.col("value").alias("text")))
