@@ -7,9 +7,10 @@ lines in order.  Earlier output in the folder is replaced (``overwrite``).
 :func:`number_lines` gives every line its 1-based position without a global
 single-partition window: after the distributed sort each partition's rows are
 tagged with the partition index and a per-partition counter, the tagged rows
-are checkpointed to the shared checkpoint folder (so every later read sees
-the same partitioning), and a tiny table of per-partition offsets -- one row
-per partition, a proven size bound -- is broadcast back.
+are written once as a table in the shared checkpoint folder (so the sort runs
+once and every later read sees the same numbering), and a tiny table of
+per-partition offsets -- one row per partition, a proven size bound -- is
+broadcast back.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tessera.session import checkpoint_root
+from tessera.session import new_work_dir
 
 
 def write_report(lines: DataFrame, order: Sequence[Column | str], path: str,
@@ -31,11 +32,13 @@ def write_report(lines: DataFrame, order: Sequence[Column | str], path: str,
 def number_lines(lines: DataFrame, order: Sequence[Column | str],
                  line_col: str = "line") -> DataFrame:
     """``(line_no, line)`` with ``line_no`` the 1-based position in ``order``."""
-    checkpoint_root(lines.sparkSession)
+    spark = lines.sparkSession
     tagged = lines.orderBy(*order).select(
         F.col(line_col).alias("line"), F.spark_partition_id().alias("_pid"),
         F.monotonically_increasing_id().alias("_mid"))
-    fixed = tagged.checkpoint(eager=True)
+    table = new_work_dir(spark, "numbered-lines")
+    tagged.write.parquet(table)
+    fixed = spark.read.parquet(table)
     counts = fixed.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_pid", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
