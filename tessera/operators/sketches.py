@@ -28,7 +28,8 @@ from tessera.functions.text import tokens
 
 def approx_distinct_terms(docs: DataFrame, rsd: float = 0.005) -> DataFrame:
     """One row ``n_terms_est``: HyperLogLog++ estimate of the number of distinct terms."""
-    terms = docs.select(F.explode(tokens("text")).alias("term"))
+    terms = docs.select(F.explode_outer(tokens("text")).alias("term")) \
+        .where(F.col("term").isNotNull())
     return terms.agg(F.approx_count_distinct("term", rsd).cast("double").alias("n_terms_est"))
 
 
@@ -52,7 +53,8 @@ def heavy_hitters(docs: DataFrame, support: float = 0.001, counters: int = 4000)
     """
     if counters + 1 <= 1 / support:
         raise ValueError("counters must exceed 1 / support")
-    terms = docs.select(F.explode(tokens("text")).alias("term"))
+    terms = docs.select(F.explode_outer(tokens("text")).alias("term")) \
+        .where(F.col("term").isNotNull())
     total = terms.select(F.count(F.lit(1))).scalar()
     summaries = terms.mapInPandas(_misra_gries(counters), "term string, c long")
     merged = summaries.groupBy("term").agg(F.sum("c").alias("c"))

@@ -14,6 +14,9 @@ Plan notes
   ``term``: a window would put every row of a common word into one task,
   whereas the join lets AQE broadcast a small vocabulary or split a skewed
   join partition.
+* Tokens are exploded with ``explode_outer`` and empty documents dropped by the
+  NULL term it yields: a plain ``explode`` makes the optimizer add a
+  ``size(tokens) > 0`` filter that runs the tokenizing regex a second time.
 * The corpus size ``N`` is a scalar subquery over the documents (it counts
   empty documents too) and is inlined as a constant; nothing is collected.
 """
@@ -35,13 +38,15 @@ def corpus_documents(corpus_files: DataFrame, name_col: str = "file_name",
 
 def tokenize(docs: DataFrame) -> DataFrame:
     """One row per token occurrence: ``(doc_id, pos, term)`` with a 1-based ``pos``."""
-    exploded = docs.select("doc_id", F.posexplode(tokens("text")).alias("pos0", "term"))
-    return exploded.select("doc_id", (F.col("pos0") + 1).cast("bigint").alias("pos"), "term")
+    exploded = docs.select("doc_id", F.posexplode_outer(tokens("text")).alias("pos0", "term"))
+    return exploded.where(F.col("term").isNotNull()).select(
+        "doc_id", (F.col("pos0") + 1).cast("bigint").alias("pos"), "term")
 
 
 def word_count(docs: DataFrame) -> DataFrame:
     """Occurrences of every distinct token over all documents: ``(term, n)``."""
-    terms = docs.select(F.explode(tokens("text")).alias("term"))
+    terms = docs.select(F.explode_outer(tokens("text")).alias("term")) \
+        .where(F.col("term").isNotNull())
     return terms.groupBy("term").agg(F.count(F.lit(1)).alias("n"))
 
 
@@ -58,7 +63,8 @@ def term_frequency(docs: DataFrame) -> DataFrame:
     """``(doc_id, term, n, doc_length, tf)`` for every term present in a document."""
     per_doc = docs.select("doc_id", tokens("text").alias("toks"))
     occurrences = per_doc.select("doc_id", F.size("toks").cast("bigint").alias("doc_length"),
-                                 F.explode("toks").alias("term"))
+                                 F.explode_outer("toks").alias("term")) \
+        .where(F.col("term").isNotNull())
     counts = occurrences.groupBy("doc_id", "term", "doc_length") \
         .agg(F.count(F.lit(1)).alias("n"))
     return counts.select("doc_id", "term", "n", "doc_length",
@@ -68,7 +74,10 @@ def term_frequency(docs: DataFrame) -> DataFrame:
 def document_frequency(docs: DataFrame, tf: DataFrame | None = None) -> DataFrame:
     """``(term, df, n_docs, idf)`` with ``idf = log2(n_docs / df)``, unsmoothed."""
     tf = term_frequency(docs) if tf is None else tf
-    df_counts = tf.groupBy("term").agg(F.count(F.lit(1)).alias("df"))
+    # Summing sign(n) (always 1) rather than counting rows keeps ``n`` in use, so
+    # the term-count aggregate below is the same plan as the one tf_idf joins
+    # against and Spark reuses its shuffle instead of tokenizing twice.
+    df_counts = tf.groupBy("term").agg(F.sum(F.signum("n")).cast("bigint").alias("df"))
     n_docs = _n_docs(docs)
     return df_counts.select(
         "term", "df", n_docs.cast("bigint").alias("n_docs"),
