@@ -6,14 +6,17 @@ one giant task.  These operators add a time bucket to the window partition
 (``floor(time / bucket_width)``), which splits a hot key into many tasks, and
 then repair the bucket boundaries exactly:
 
-* the last event of every ``(key, bucket)`` is summarised by a small grouped
-  aggregate (combined map-side);
-* a window over those summaries -- one row per non-empty bucket, so a few
-  thousand rows per key and month -- hands each bucket the last event of the
-  nearest earlier non-empty bucket;
-* the summaries join back on ``(key, bucket)``.  The event side already comes
-  out of the window hash-partitioned and sorted on those columns, so only the
-  small summary side moves (or AQE broadcasts it when it is small).
+* the window pass also yields one summary row per ``(key, bucket)`` (its last
+  event, first time, ...), taken from the window's own output, which is
+  already partitioned on ``(key, bucket)``: no new shuffle is needed, and when
+  the rows carry only the columns the window uses, Spark reuses the window's
+  input exchange, so the source is scanned once;
+* a window over the summaries -- one row per non-empty bucket, so a few
+  thousand rows per key and month -- hands each bucket what it needs from the
+  buckets before it;
+* the summaries join back on ``(key, bucket)``.  The event side comes out of
+  the window hash-partitioned and sorted on those columns, so only the small
+  summary side moves (or AQE broadcasts it when it is small).
 
 The result is the same as the unbucketed window for any bucket width; the
 width only trades task size against summary size.
@@ -46,11 +49,14 @@ def with_previous(df: DataFrame, keys: Sequence[str], time_col: str,
     b = _bucketed(df, time_col, bucket_width)
     w = Window.partitionBy(*keys, BUCKET).orderBy(*order)
     x = b.select("*", F.row_number().over(w).alias("_seq_rn"),
+                 F.count(F.lit(1)).over(Window.partitionBy(*keys, BUCKET)).alias("_seq_n"),
                  *[F.lag(c).over(w).alias(prefix + c) for c in carry])
 
-    fields = [F.col(c).alias(f"o{i}") for i, c in enumerate(order)]
-    fields += [F.col(c).alias(f"c{i}") for i, c in enumerate(carry)]
-    last = b.groupBy(*keys, BUCKET).agg(F.max(F.struct(*fields)).alias("_seq_last"))
+    # Each bucket's last row, taken from the window output itself so that both
+    # branches share the window's shuffle (and the source is scanned once).
+    fields = [F.col(c).alias(f"c{i}") for i, c in enumerate(carry)]
+    last = x.where(F.col("_seq_rn") == F.col("_seq_n")) \
+        .select(*keys, BUCKET, F.struct(*fields).alias("_seq_last"))
     wb = Window.partitionBy(*keys).orderBy(BUCKET)
     before = last.select(*keys, BUCKET, F.lag("_seq_last").over(wb).alias("_seq_before"))
 
@@ -67,26 +73,41 @@ def run_starts(df: DataFrame, keys: Sequence[str], time_col: str, tie_cols: Sequ
     """Split each key's sequence into runs and tag every row with its run's start time.
 
     A run continues while each row's ``time_col`` is at most ``max_gap`` after
-    the previous row's; a larger gap starts a new run.  Because times never
-    decrease along the order, the run start of a row is the largest start
-    mark at or before it, which is a running maximum: inside a bucket a
-    window computes it, and across buckets a running maximum over the
-    per-bucket summaries supplies the carry-in.
+    the previous row's; a larger gap starts a new run.  Times never decrease
+    along the order, so a row's run start is the largest start mark at or
+    before it -- a running maximum.  One bucketed window pass computes the
+    marks of all rows but each bucket's first (whose predecessor lies in an
+    earlier bucket) and their running maximum; the per-bucket summaries
+    (first time, last time, largest mark) then decide whether each bucket's
+    first row starts a run and carry the latest start into later buckets.
     """
-    keys = list(keys)
-    order = [time_col, *tie_cols]
-    prev = with_previous(df, keys, time_col, tie_cols, [time_col], bucket_width, "_seq_prev_")
-    gap = F.col(time_col) - F.col("_seq_prev_" + time_col)
-    marked = prev.withColumn("_seq_mark", F.when(
-        F.col("_seq_prev_" + time_col).isNull() | (gap > max_gap), F.col(time_col)))
-    b = _bucketed(marked, time_col, bucket_width)
-    w = Window.partitionBy(*keys, BUCKET).orderBy(*order) \
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    inside = b.withColumn("_seq_inside", F.max("_seq_mark").over(w))
-    per_bucket = b.groupBy(*keys, BUCKET).agg(F.max("_seq_mark").alias("_seq_bucket_max"))
-    wb = Window.partitionBy(*keys).orderBy(BUCKET) \
-        .rowsBetween(Window.unboundedPreceding, -1)
-    carried = per_bucket.select(*keys, BUCKET, F.max("_seq_bucket_max").over(wb).alias("_seq_carry"))
-    joined = inside.join(carried, [*keys, BUCKET], "left")
-    return joined.select(*[F.col(c) for c in df.columns],
-                         F.coalesce("_seq_inside", "_seq_carry").alias(start_col))
+    keys, order = list(keys), [time_col, *tie_cols]
+    t = F.col(time_col)
+    b = _bucketed(df, time_col, bucket_width)
+    w = Window.partitionBy(*keys, BUCKET).orderBy(*order)
+    upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    x = b.select("*", F.row_number().over(w).alias("_seq_rn"),
+                 F.lag(time_col).over(w).alias("_seq_prev"))
+    x = x.withColumn("_seq_mark", F.when(t - F.col("_seq_prev") > max_gap, t))
+    x = x.withColumn("_seq_inside", F.max("_seq_mark").over(upto))
+
+    summary = x.groupBy(*keys, BUCKET).agg(
+        F.min(time_col).alias("_seq_first"), F.max(time_col).alias("_seq_last"),
+        F.max("_seq_mark").alias("_seq_marks"))
+    wb = Window.partitionBy(*keys).orderBy(BUCKET)
+    prev_last = F.lag("_seq_last").over(wb)
+    summary = summary.withColumn(
+        "_seq_first_starts",
+        prev_last.isNull() | (F.col("_seq_first") - prev_last > max_gap))
+    summary = summary.withColumn(
+        "_seq_bucket_mark",
+        F.greatest("_seq_marks", F.when(F.col("_seq_first_starts"), F.col("_seq_first"))))
+    summary = summary.select(
+        *keys, BUCKET, "_seq_first", "_seq_first_starts",
+        F.max("_seq_bucket_mark").over(wb.rowsBetween(Window.unboundedPreceding, -1))
+        .alias("_seq_carry"))
+
+    joined = x.join(summary, [*keys, BUCKET], "left")
+    start = F.greatest("_seq_inside", F.when(F.col("_seq_first_starts"), F.col("_seq_first")),
+                       "_seq_carry")
+    return joined.select(*[F.col(c) for c in df.columns], start.alias(start_col))
