@@ -7,10 +7,11 @@ plain notation for magnitudes in [0.001, 10^7) and ``d.dddE<exp>`` outside it
 
 Spark's own cast to string uses the JDK's ``Double.toString``, which on
 JDK 17 sometimes prints more digits than needed (``1.0E23`` comes out as
-``9.999999999999999E22``).  So the digits are found here with built-in
-expressions only: the shortest precision ``p`` whose ``%.{p-1}e`` rendering
-parses back to the same value.  Round-tripping is monotone in ``p``, so a
-binary search over 1..17 costs about five format calls per value.
+``9.999999999999999E22``).  Such values are detected with one format call and
+their digits found with built-in expressions only: the shortest precision
+``p`` whose ``%.{p-1}e`` rendering parses back to the same value.
+Round-tripping is monotone in ``p``, so a binary search over 1..17 costs
+about five format calls per value.
 """
 
 from __future__ import annotations
@@ -72,13 +73,33 @@ def java_layout(x: Column, sci: Column) -> Column:
             .otherwise(F.concat(sign, body)))
 
 
+def _one_digit_fewer_round_trips(x: Column, java_text: Column) -> Column:
+    """Whether ``x`` also reads back from one significant digit fewer than ``java_text``."""
+    mantissa = F.regexp_replace(F.substring_index(java_text, "E", 1), "[-.]", "")
+    k = F.length(F.regexp_replace(F.regexp_replace(mantissa, "^0+", ""), "0+$", ""))
+    ax = F.abs(x)
+    shorter = F.when(k == 2, _round_trips(ax, 1))
+    for digits in range(3, 21):
+        shorter = shorter.when(k == digits, _round_trips(ax, digits - 1))
+    finite = ~F.isnan(x) & (ax != F.lit(float("inf")))
+    return finite & F.coalesce(shorter, F.lit(False))
+
+
 def with_double_text(df: DataFrame, source: str, target: str) -> DataFrame:
     """Add column ``target``: the double column ``source`` as Java prints it.
 
-    Two projections, so the digit search runs once per value; Spark does not
-    merge projections that would repeat an expensive expression.
+    Fast path: Spark's cast to string is the JDK's ``Double.toString``; when
+    one digit fewer does not round-trip, that text already has the fewest
+    digits (round-tripping is monotone in the digit count) and is used as is.
+    Only the rare values the JDK prints too long go through the digit search.
+    Each step is its own projection, so the search runs once per value and
+    only where needed.
     """
-    sci = f"__{target}_sci"
-    return (df.withColumn(sci, shortest_scientific(source))
-              .withColumn(target, java_layout(F.col(source), F.col(sci)))
-              .drop(sci))
+    java, short, sci = f"__{target}_java", f"__{target}_short", f"__{target}_sci"
+    x = F.col(source)
+    return (df.withColumn(java, x.cast("string"))
+              .withColumn(short, _one_digit_fewer_round_trips(x, F.col(java)))
+              .withColumn(sci, F.when(F.col(short), shortest_scientific(source)))
+              .withColumn(target, F.when(F.col(short), java_layout(x, F.col(sci)))
+                          .otherwise(F.col(java)))
+              .drop(java, short, sci))
