@@ -11,8 +11,9 @@ propagation with pointer jumping, all as DataFrame joins and aggregates:
 
 Labels are node keys that sort logins before addresses (``0<login>`` before
 ``1<ip>``), so the final label of a component is its smallest login.  Each
-round's labels are checkpointed to the shared checkpoint folder, which cuts
-the lineage so that a lost executor recomputes one round, not all of them.
+round's labels are written as a table below the shared checkpoint folder,
+which cuts the lineage so that a lost executor recomputes one round, not all
+of them.
 Hot nodes (a gateway address with very many logins) only appear as join keys
 of the edge list against a one-row-per-node label table, which AQE's skew-join
 handling splits.
@@ -24,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tessera.functions.cleaning import first_word
-from tessera.session import checkpoint_root
+from tessera.session import materialize
 
 LOGIN_PREFIX = "0"
 IP_PREFIX = "1"
@@ -36,11 +37,12 @@ def connected_components(edges: DataFrame, nodes: DataFrame, max_rounds: int = 6
     ``edges`` has columns ``(a, b)`` (undirected) and ``nodes`` column
     ``node``; returns ``(node, label)``.
     """
-    checkpoint_root(edges.sparkSession)
-    both = edges.select("a", "b").unionByName(edges.select(F.col("b").alias("a"),
-                                                           F.col("a").alias("b")))
-    both = both.distinct().checkpoint(eager=True)
-    labels = nodes.select("node", F.col("node").alias("label")).distinct().checkpoint(eager=True)
+    # Both directions of every edge; address and login keys never collide, so
+    # the union of distinct edges and their reverses is already distinct.
+    both = materialize(edges.select("a", "b").unionByName(
+        edges.select(F.col("b").alias("a"), F.col("a").alias("b"))), "graph-edges")
+    labels = materialize(nodes.select("node", F.col("node").alias("label")).distinct(),
+                         "graph-labels")
     for _ in range(max_rounds):
         offered = both.join(labels.withColumnRenamed("node", "a"), "a") \
             .select(F.col("b").alias("node"), "label")
@@ -48,7 +50,7 @@ def connected_components(edges: DataFrame, nodes: DataFrame, max_rounds: int = 6
         hop = spread.select(F.col("node").alias("label"), F.col("label").alias("hop"))
         jumped = spread.join(hop, "label", "left").select(
             "node", F.least("label", F.coalesce("hop", "label")).alias("label"))
-        jumped = jumped.checkpoint(eager=True)
+        jumped = materialize(jumped, "graph-labels")
         changed = jumped.join(labels.withColumnRenamed("label", "old"), "node") \
             .where(F.col("label") != F.col("old")).limit(1).count()
         labels = jumped

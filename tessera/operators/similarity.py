@@ -10,8 +10,9 @@ Top-k neighbours (:func:`similar_documents`)
     common word as rows and pile them into one task -- documents are hashed
     into ``B`` blocks and every block pair ``(i, j)`` with ``i <= j`` is one
     group of ``applyInPandas``.  A task multiplies its two sparse blocks with
-    numpy (terms factorized locally, products accumulated with ``bincount`` in
-    chunks of bounded size) and emits only each document's best ``k`` partners
+    numpy: terms factorized locally, frequent terms through a dense matrix
+    product, the rest accumulated exactly with ``bincount`` in chunks of
+    bounded size and emits only each document's best ``k`` partners
     in the other block.  Memory per task is bounded by the block size, output
     by ``k`` rows per document and block pair, and a final window keeps the
     best ``k`` per document.  ``B`` follows from the document count and the
@@ -21,8 +22,8 @@ Clusters (:func:`document_clusters`)
     Spherical k-means written as joins and aggregates: documents join the
     centroids on ``term`` to get their dot products, take the nearest centroid
     with an ordinary ``min`` aggregate, and the new centroids are the
-    normalized sums of their members' vectors.  Centroids are checkpointed
-    every round to the shared checkpoint folder.
+    normalized sums of their members' vectors.  Assignments and centroids are
+    written every round as tables below the shared checkpoint folder.
 """
 
 from __future__ import annotations
@@ -35,7 +36,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tessera.session import checkpoint_root
+from tessera.session import materialize
 
 MIN_SIMILARITY = 1e-12
 TIE_DECIMALS = 9
@@ -49,7 +50,8 @@ def unit_vectors(scores: DataFrame) -> DataFrame:
         "doc_id", "term", (F.col("tf_idf") / F.col("len")).alias("w"))
 
 
-def _block_pair_top_k(k: int, pair_budget: int):
+def _block_pair_top_k(k: int, pair_budget: int, dense_pairs: int = 256,
+                      max_dense_terms: int = 4096):
     def top_k(pdf: pd.DataFrame) -> pd.DataFrame:
         empty = pd.DataFrame({"doc_id": pd.Series(dtype=object),
                               "other_doc_id": pd.Series(dtype=object),
@@ -67,9 +69,27 @@ def _block_pair_top_k(k: int, pair_budget: int):
                                  return_inverse=True)
         lt, rt = codes[:len(left)], codes[len(left):]
         lw, rw = left["w"].to_numpy(), right["w"].to_numpy()
-        # Right-hand entries grouped by term, for an exact sparse product.
+        # Frequent terms: a dense matrix product (BLAS) over their columns.
+        counts_l = np.bincount(lt, minlength=len(vocab))
+        counts_r = np.bincount(rt, minlength=len(vocab))
+        dense = np.nonzero(counts_l * counts_r >= dense_pairs)[0][:max_dense_terms]
+        column = np.full(len(vocab), -1)
+        column[dense] = np.arange(len(dense))
+        matrix = np.zeros((na, nb))
+        if len(dense):
+            lmask, rmask = column[lt] >= 0, column[rt] >= 0
+            a = np.zeros((na, len(dense)))
+            a[lidx[lmask], column[lt[lmask]]] = lw[lmask]
+            bmat = np.zeros((nb, len(dense)))
+            bmat[ridx[rmask], column[rt[rmask]]] = rw[rmask]
+            matrix += a @ bmat.T
+            lt, lidx_s, lw = lt[~lmask], lidx[~lmask], lw[~lmask]
+            rt, ridx_s, rw = rt[~rmask], ridx[~rmask], rw[~rmask]
+        else:
+            lidx_s, ridx_s = lidx, ridx
+        # Remaining terms: exact sparse product, right entries grouped by term.
         order = np.argsort(rt, kind="stable")
-        rt_sorted, rdoc_sorted, rw_sorted = rt[order], ridx[order], rw[order]
+        rt_sorted, rdoc_sorted, rw_sorted = rt[order], ridx_s[order], rw[order]
         starts = np.searchsorted(rt_sorted, np.arange(len(vocab)), side="left")
         ends = np.searchsorted(rt_sorted, np.arange(len(vocab)), side="right")
         fan = (ends - starts)[lt]
@@ -86,11 +106,11 @@ def _block_pair_top_k(k: int, pair_budget: int):
                 reps = np.repeat(np.arange(len(chunk)), counts)
                 offsets = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
                 ridx_flat = np.repeat(starts[lt[chunk]], counts) + offsets
-                flat = lidx[chunk][reps] * nb + rdoc_sorted[ridx_flat]
+                flat = lidx_s[chunk][reps] * nb + rdoc_sorted[ridx_flat]
                 sims += np.bincount(flat, weights=lw[chunk][reps] * rw_sorted[ridx_flat],
                                     minlength=na * nb)
             pos = stop
-        matrix = sims.reshape(na, nb)
+        matrix += sims.reshape(na, nb)
         rows = []
         for a_docs, b_docs, m in ((ldocs, rdocs, matrix),) + \
                 (((rdocs, ldocs, matrix.T),) if lo != hi else ()):
@@ -116,7 +136,9 @@ def similar_documents(scores: DataFrame, k: int = 5, block_size: int = 256,
     ``(doc_id, rank, other_doc_id, similarity)``; ranks break ties (within
     1e-9) by ``other_doc_id``.  Documents whose vector is all zero get no rows.
     """
-    vectors = unit_vectors(scores)
+    # Written once: the block count needs the number of documents, and the
+    # block pass then reads the same vectors instead of recomputing them.
+    vectors = materialize(unit_vectors(scores), "similarity-vectors")
     n_docs = vectors.select("doc_id").distinct().count()
     blocks = max(1, math.ceil(n_docs / block_size))
     b = F.pmod(F.xxhash64("doc_id"), F.lit(blocks)).cast("int")
@@ -141,14 +163,13 @@ def document_clusters(scores: DataFrame, k: int = 8, max_rounds: int = 20) -> Da
     Initial centroids are the ``k`` documents with the smallest hash of their
     id, so runs are repeatable.  Rounds stop when no document changes cluster.
     """
-    checkpoint_root(scores.sparkSession)
-    vectors = unit_vectors(scores).checkpoint(eager=True)
+    vectors = materialize(unit_vectors(scores), "cluster-vectors")
     seeds = vectors.select("doc_id").distinct() \
         .orderBy(F.xxhash64("doc_id"), "doc_id").limit(k) \
         .withColumn("cluster", F.row_number().over(Window.orderBy(F.xxhash64("doc_id"),
                                                                   "doc_id")) - 1)
-    centroids = vectors.join(seeds, "doc_id").select("cluster", "term", "w") \
-        .checkpoint(eager=True)
+    centroids = materialize(vectors.join(seeds, "doc_id").select("cluster", "term", "w"),
+                            "cluster-centroids")
     docs = vectors.select("doc_id").distinct()
     assigned = None
     for _ in range(max_rounds):
@@ -159,7 +180,8 @@ def document_clusters(scores: DataFrame, k: int = 8, max_rounds: int = 20) -> Da
             .alias("best"))
         current = docs.join(best, "doc_id", "left").select(
             "doc_id", F.coalesce(F.col("best.c"), F.lit(0)).alias("cluster"),
-            F.coalesce(-F.col("best.neg"), F.lit(0.0)).alias("similarity")).checkpoint(eager=True)
+            F.coalesce(-F.col("best.neg"), F.lit(0.0)).alias("similarity"))
+        current = materialize(current, "cluster-assignments")
         if assigned is not None:
             moved = current.join(assigned.withColumnRenamed("cluster", "old")
                                  .select("doc_id", "old"), "doc_id") \
@@ -171,6 +193,6 @@ def document_clusters(scores: DataFrame, k: int = 8, max_rounds: int = 20) -> Da
         sums = vectors.join(assigned.select("doc_id", "cluster"), "doc_id") \
             .groupBy("cluster", "term").agg(F.sum("w").alias("w"))
         norms = sums.groupBy("cluster").agg(F.sqrt(F.sum(F.col("w") ** 2)).alias("len"))
-        centroids = sums.join(norms, "cluster").select(
-            "cluster", "term", (F.col("w") / F.col("len")).alias("w")).checkpoint(eager=True)
+        centroids = materialize(sums.join(norms, "cluster").select(
+            "cluster", "term", (F.col("w") / F.col("len")).alias("w")), "cluster-centroids")
     return assigned

@@ -11,7 +11,7 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
@@ -84,3 +84,16 @@ def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh, uniquely named folder below the checkpoint root."""
     return f"{checkpoint_root(spark)}/tessera-{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` once as a Parquet table below the checkpoint root and read it back.
+
+    This cuts the lineage like a reliable checkpoint (a lost executor
+    re-reads the table instead of recomputing earlier rounds) but computes
+    ``df`` only once, where an eager ``checkpoint()`` computes it twice.
+    """
+    spark = df.sparkSession
+    path = new_work_dir(spark, purpose)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
