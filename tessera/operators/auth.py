@@ -261,13 +261,18 @@ def login_sessions(raw: DataFrame, max_idle_seconds: int = 1800,
     events = dedup_events(clean_auth_log(raw)) \
         .where(F.col("login").isNotNull() & F.col("ts").isNotNull())
     epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-    events = events.select("login", "ip", "ts", micros_between(epoch, "ts").alias("ts_us"))
-    runs = run_starts(events, ["login"], "ts_us", [], max_idle_seconds * 1_000_000,
+    # Only columns the run window uses travel (the address as a tie-break that
+    # changes nothing), so both branches of the run pass share one shuffle.
+    events = events.select("login", micros_between(epoch, "ts").alias("ts_us"), "ip")
+    runs = run_starts(events, ["login"], "ts_us", ["ip"], max_idle_seconds * 1_000_000,
                       bucket_micros, "start_us")
     stats = runs.groupBy("login", "start_us").agg(
-        F.min("ts").alias("session_start"), F.max("ts").alias("session_end"),
-        F.count(F.lit(1)).alias("n_events"), F.count_distinct("ip").alias("n_ips"))
-    return stats.select("login", "session_start", "session_end", "n_events", "n_ips")
+        F.max("ts_us").alias("end_us"), F.count(F.lit(1)).alias("n_events"),
+        F.count_distinct("ip").alias("n_ips"))
+    as_time = "timestampadd(MICROSECOND, {}, TIMESTAMP_NTZ'1970-01-01 00:00:00')"
+    return stats.select("login", F.expr(as_time.format("start_us")).alias("session_start"),
+                        F.expr(as_time.format("end_us")).alias("session_end"),
+                        "n_events", "n_ips")
 
 
 # Reference SQL (DuckDB) over a view ``auth_log``.
