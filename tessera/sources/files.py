@@ -51,10 +51,13 @@ def read_delimited(spark: SparkSession, path: str, columns: Sequence[str],
                    header: bool = False, sep: str = ",") -> DataFrame:
     """Comma-separated rows read by position into text columns named ``columns``.
 
-    Quoted fields may hold the separator (``"13,000"``).  Missing trailing
-    fields are NULL; extra fields are ignored.  With ``header=True`` the
+    Quoted fields may hold the separator (``"13,000"``).  Values keep their
+    surrounding spaces.  Missing trailing fields are NULL; extra fields are
+    ignored.  With ``header=True`` the
     first line is skipped, never used for names.
     """
     schema = T.StructType([T.StructField(c, T.StringType()) for c in columns])
     return (spark.read.schema(schema).option("header", header).option("sep", sep)
-            .option("mode", "PERMISSIVE").option("encoding", "UTF-8").csv(path))
+            .option("mode", "PERMISSIVE").option("encoding", "UTF-8")
+            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+            .csv(path))
