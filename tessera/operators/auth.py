@@ -40,8 +40,14 @@ def clean_auth_log(raw: DataFrame) -> DataFrame:
 
 
 def dedup_events(df: DataFrame) -> DataFrame:
-    """One row per ``event_id``; copies are identical, so any one may stay."""
-    return df.dropDuplicates(["event_id"])
+    """One row per ``event_id``.
+
+    A redelivered event repeats its whole row, and cleaning is a function of
+    the row, so removing repeated rows removes exactly the copies.  A
+    ``distinct`` over the row plans as a hash aggregate, where
+    ``dropDuplicates(["event_id"])`` would need a sort-based ``first()``.
+    """
+    return df.distinct()
 
 
 def dedup_auth_log(raw: DataFrame) -> DataFrame:

@@ -142,3 +142,12 @@ def test_department_roster(spark):
     lines, order = reports.department_roster_lines(staff.department_roster(people, departments))
     numbered = [r.line for r in number_lines(lines, order).orderBy("line_no").collect()]
     assert numbered[0] == "Finance : \t[Ann, Ann, Bob]"
+
+
+def test_duplicate_sales_fold_signed_zero_and_nulls(spark):
+    rows = [(1, "a", None, 0.0), (2, "a", None, -0.0), (3, "a", "x", 0.0), (4, "b", None, 1.5),
+            (5, "b", None, 1.5), (6, "b", None, 1.5)]
+    df = spark.createDataFrame(rows, "line_id bigint, country string, state string, latitude double")
+    got = sorted((r.first_line_id, r.line_ids, r.n_rows)
+                 for r in sales.duplicate_sales(df).collect())
+    assert got == [(1, [1, 2], 2), (4, [4, 5, 6], 3)]
