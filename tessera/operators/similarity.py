@@ -157,17 +157,49 @@ def similar_documents(scores: DataFrame, k: int = 5, block_size: int = 256,
     return ranked.select("doc_id", "rank", "other_doc_id", "similarity")
 
 
+def _spread_seeds(vectors: DataFrame, docs: DataFrame, k: int) -> list[str]:
+    """Farthest-first seeds: each next seed is the document least similar to all chosen.
+
+    Deterministic (ties by id hash, then id).  Each round joins the vectors
+    with one seed's vector -- one document, so bounded -- and keeps every
+    document's largest similarity to the seeds so far; only the ``k`` chosen
+    ids reach the driver.
+    """
+    first = docs.orderBy("h", "doc_id").select("doc_id").limit(1).collect()
+    if not first:
+        return []
+    seeds = [first[0].doc_id]
+    closest = None
+    for _ in range(k - 1):
+        seed = vectors.where(F.col("doc_id") == seeds[-1]).select("term", F.col("w").alias("sw"))
+        dots = vectors.join(seed, "term").groupBy("doc_id") \
+            .agg(F.sum(F.col("w") * F.col("sw")).alias("s"))
+        sims = docs.join(dots, "doc_id", "left") \
+            .select("doc_id", "h", F.coalesce("s", F.lit(0.0)).alias("s"))
+        if closest is not None:
+            sims = closest.join(sims.select("doc_id", F.col("s").alias("s_new")), "doc_id") \
+                .select("doc_id", "h", F.greatest("s", "s_new").alias("s"))
+        closest = materialize(sims, "cluster-seeding")
+        nxt = closest.where(~F.col("doc_id").isin(seeds)).orderBy("s", "h", "doc_id") \
+            .select("doc_id").limit(1).collect()
+        if not nxt:
+            break
+        seeds.append(nxt[0].doc_id)
+    return seeds
+
+
 def document_clusters(scores: DataFrame, k: int = 8, max_rounds: int = 20) -> DataFrame:
     """Spherical k-means: ``(doc_id, cluster, similarity)`` for non-zero documents.
 
-    Initial centroids are the ``k`` documents with the smallest hash of their
-    id, so runs are repeatable.  Rounds stop when no document changes cluster.
+    Seeds are spread farthest-first from the document with the smallest id
+    hash, so runs are repeatable.  Rounds stop when no document changes
+    cluster.
     """
     vectors = materialize(unit_vectors(scores), "cluster-vectors")
-    seeds = vectors.select("doc_id").distinct() \
-        .orderBy(F.xxhash64("doc_id"), "doc_id").limit(k) \
-        .withColumn("cluster", F.row_number().over(Window.orderBy(F.xxhash64("doc_id"),
-                                                                  "doc_id")) - 1)
+    docs = vectors.select("doc_id").distinct().withColumn("h", F.xxhash64("doc_id"))
+    seed_ids = _spread_seeds(vectors, docs, k)
+    seeds = vectors.sparkSession.createDataFrame(
+        [(d, i) for i, d in enumerate(seed_ids)], "doc_id string, cluster int")
     centroids = materialize(vectors.join(seeds, "doc_id").select("cluster", "term", "w"),
                             "cluster-centroids")
     docs = vectors.select("doc_id").distinct()
