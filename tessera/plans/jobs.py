@@ -1,7 +1,10 @@
-"""Command-line entry points of the seven headline jobs.
+"""Command-line entry points: the seven report jobs and the table jobs.
 
     python -m tessera.plans.jobs JOB --input IN --output OUT [--format parquet|csv|text]
 
+Report jobs write ``key TAB value`` text lines; table jobs (typed and
+quarantined rows, deduplicated events) write a Parquet table.
+
 ``IN`` is a folder holding the job's tables (``<name>.parquet``; with
 ``--format csv`` a ``<name>.csv`` file or folder with a header line naming the
 fields).  The corpus jobs also accept ``--format text``: ``IN`` is then a
@@ -79,9 +82,30 @@ JOBS: dict[str, Callable[[SparkSession, str, str], tuple[DataFrame, list]]] = {
 }
 
 
+TABLE_JOBS: dict[str, Callable[[SparkSession, str, str], DataFrame]] = {
+    "clean_sales": lambda spark, folder, fmt:
+        sales.clean_sales(_table(spark, folder, "purchases", fmt)),
+    "sales_rejects": lambda spark, folder, fmt:
+        sales.sales_rejects(_table(spark, folder, "purchases", fmt)),
+    "clean_auth_log": lambda spark, folder, fmt:
+        auth.clean_auth_log(_table(spark, folder, "auth_log", fmt)),
+    "auth_log_rejects": lambda spark, folder, fmt:
+        auth.auth_log_rejects(_table(spark, folder, "auth_log", fmt)),
+    "dedup_auth_log": lambda spark, folder, fmt:
+        auth.dedup_auth_log(_table(spark, folder, "auth_log", fmt)),
+    "clean_staff": lambda spark, folder, fmt:
+        staff.clean_staff(_table(spark, folder, "staff", fmt)),
+    "clean_departments": lambda spark, folder, fmt:
+        staff.clean_departments(_table(spark, folder, "departments", fmt)),
+}
+
+
 def run_job(spark: SparkSession, job: str, input_folder: str, output_folder: str,
             fmt: str = "parquet") -> None:
-    """Run ``job`` on ``input_folder`` and write its report to ``output_folder``."""
+    """Run ``job`` on ``input_folder``; write its report or table to ``output_folder``."""
+    if job in TABLE_JOBS:
+        TABLE_JOBS[job](spark, input_folder, fmt).write.mode("overwrite").parquet(output_folder)
+        return
     lines, order = JOBS[job](spark, input_folder, fmt)
     write_report(lines, order, output_folder)
 
@@ -89,7 +113,7 @@ def run_job(spark: SparkSession, job: str, input_folder: str, output_folder: str
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(description=__doc__,
                                      formatter_class=argparse.RawDescriptionHelpFormatter)
-    parser.add_argument("job", choices=sorted(JOBS))
+    parser.add_argument("job", choices=sorted([*JOBS, *TABLE_JOBS]))
     parser.add_argument("--input", required=True)
     parser.add_argument("--output", required=True)
     parser.add_argument("--format", default="parquet", choices=["parquet", "csv", "text"])

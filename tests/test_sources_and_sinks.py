@@ -48,3 +48,16 @@ def test_report_round_trip_and_numbering(spark, scratch):
     numbered = number_lines(df.repartition(7), [F.col("line")]).orderBy("line_no").collect()
     assert [r.line_no for r in numbered] == list(range(1, 5001))
     assert [r.line for r in numbered] == written
+
+
+def test_command_line_jobs(spark, data_dir, scratch):
+    from tessera.plans.jobs import run_job
+    folder = os.path.join(data_dir, "sf0.001")
+    out = os.path.join(scratch, "wc")
+    run_job(spark, "word_count", folder, out)
+    lines = spark.read.text(out).collect()
+    assert lines and all("\t" in r.value for r in lines)
+    table = os.path.join(scratch, "rejects")
+    run_job(spark, "sales_rejects", folder, table)
+    run_job(spark, "sales_rejects", folder, table)
+    assert spark.read.parquet(table).columns == ["line_id", "reason", "raw_price"]
