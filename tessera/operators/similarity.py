@@ -29,7 +29,6 @@ Clusters (:func:`document_clusters`)
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
