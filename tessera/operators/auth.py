@@ -281,7 +281,7 @@ def login_sessions(raw: DataFrame, max_idle_seconds: int = 1800,
                         "n_events", "n_ips")
 
 
-# Reference SQL (DuckDB) over a view ``auth_log``.
+# The same results as DuckDB SQL over a view ``auth_log``; the tests compare the two.
 _WS = r"[ \t\n\x0B\f\r]"
 
 

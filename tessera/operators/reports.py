@@ -84,7 +84,7 @@ def _numbered_sql(inner: str, line: str, order: str) -> str:
             f"FROM ({inner}) r")
 
 
-# Reference SQL (DuckDB) for the reports whose values print without floats.
+# The same reports as DuckDB SQL, for those whose values print without floats.
 WORD_COUNT_REPORT_SQL = _numbered_sql(text.WORD_COUNT_SQL, "term || chr(9) || n::VARCHAR", "term")
 
 TOP_PAYMENT_TYPE_REPORT_SQL = _numbered_sql(

@@ -161,7 +161,7 @@ def duplicate_sales(purchases: DataFrame, id_col: str = "line_id") -> DataFrame:
         F.col("line_ids")[0].alias("first_line_id"), "line_ids", "n_rows")
 
 
-# Reference SQL (DuckDB) over a view ``purchases``.
+# The same results as DuckDB SQL over a view ``purchases``; the tests compare the two.
 _WS = r"[ \t\n\x0B\f\r]"
 _PRICE_TEXT = f"regexp_replace(replace(price, ',', ''), '^{_WS}+|{_WS}+$', '', 'g')"
 PRICE_SQL = (f"CASE WHEN regexp_matches({_PRICE_TEXT}, '^[+-]?[0-9]+$') "

@@ -77,7 +77,8 @@ def orphan_staff(staff: DataFrame, departments: DataFrame) -> DataFrame:
     """Staff whose department id matches no listed id: ``(user_id, dept_id)``."""
     ids = departments.select("dept_id").distinct()
     orphans = staff.where(_present("dept_id")).join(ids, "dept_id", "left_anti")
-    return orphans.dropDuplicates(["user_id"]).select("user_id", "dept_id")
+    # A repeated staff line repeats the whole row, so distinct rows are distinct people.
+    return orphans.select("user_id", "dept_id").distinct()
 
 
 def conflicting_department_ids(departments: DataFrame) -> DataFrame:
@@ -133,11 +134,11 @@ def suspicious_logins_by_department(auth_raw: DataFrame, staff: DataFrame,
 def inactive_staff(staff: DataFrame, auth_raw: DataFrame) -> DataFrame:
     """Staff whose login never appears in the log: ``(user_id, login)``."""
     seen = auth_raw.where(F.col("login").isNotNull()).select("login").distinct()
-    return staff.join(seen, "login", "left_anti").dropDuplicates(["user_id"]) \
-        .select("user_id", "login")
+    return staff.join(seen, "login", "left_anti").select("user_id", "login").distinct()
 
 
-# Reference SQL (DuckDB) over views ``staff``, ``departments`` and ``auth_log``.
+# The same results as DuckDB SQL over views ``staff``, ``departments`` and ``auth_log``;
+# the tests compare the two.
 CLEAN_STAFF_SQL = """
 SELECT user_id, user_name, dept_id FROM staff
 WHERE user_name IS NOT NULL AND user_name <> '' AND dept_id IS NOT NULL AND dept_id <> ''

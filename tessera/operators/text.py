@@ -142,7 +142,7 @@ def duplicate_documents(corpus_files: DataFrame, name_col: str = "file_name",
         F.col("doc_ids")[0].alias("first_doc_id"), "doc_ids", "n_docs")
 
 
-# Reference SQL (DuckDB) for the operators above, over a view ``corpus_files``.
+# The same results as DuckDB SQL over a view ``corpus_files``; the tests compare the two.
 CORPUS_TOKENS_SQL = r"""
 SELECT file_name AS doc_id,
        regexp_extract_all(coalesce(body, ''), '[^ \t\n\r\f]+') AS toks

@@ -1,4 +1,4 @@
-"""Queries without reference SQL, checked against brute force on the real tables."""
+"""Queries without equivalent SQL, checked against brute force on the real tables."""
 
 import collections
 import os

@@ -1,4 +1,4 @@
-"""Every query with reference SQL matches DuckDB over the same tables.
+"""Every query that has equivalent DuckDB SQL returns the same rows as DuckDB.
 
 Runs at sf0.01 and on the small table copy with nulls, repeats and odd keys.
 Each comparison must see rows: an empty match would prove nothing.
