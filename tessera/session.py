@@ -19,6 +19,9 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    # Target post-shuffle partition size; AQE merges smaller ones and splits skew.
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
+    "spark.sql.files.maxPartitionBytes": "128m",
 }
 
 
@@ -27,8 +30,11 @@ def build_session(app_name: str = "tessera", master: str | None = None,
                   extra_conf: dict[str, str] | None = None) -> SparkSession:
     """Create or reuse a session with the package's recommended settings.
 
-    On a cluster leave ``master`` unset so that spark-submit decides; size
-    ``shuffle_partitions`` to the data (AQE coalesces small ones at runtime).
+    On a cluster leave ``master`` unset so that spark-submit decides.  Size
+    ``shuffle_partitions`` generously for the largest shuffle (for example,
+    shuffle bytes / 128 MB): AQE coalesces partitions that come out small and
+    splits skewed join partitions, so over-provisioning costs little while
+    too few partitions spill.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:

@@ -151,3 +151,31 @@ def test_duplicate_sales_fold_signed_zero_and_nulls(spark):
     got = sorted((r.first_line_id, r.line_ids, r.n_rows)
                  for r in sales.duplicate_sales(df).collect())
     assert got == [(1, [1, 2], 2), (4, [4, 5, 6], 3)]
+
+
+def test_event_time_edges(spark):
+    from tessera.functions.cleaning import epoch_seconds, event_time
+    cases = {"2025-09-01 00:00:00.123456789": "2025-09-01 00:00:00.123456",
+             "2025-09-01 00:00:00.9": "2025-09-01 00:00:00.900000",
+             " 2025-09-01 12:00:00 ": "2025-09-01 12:00:00", "2024-02-29 12:00:00": "2024-02-29 12:00:00",
+             "2025-09-01 24:00:00": None, "2025-02-29 12:00:00": None, "2025-09-01 23:59:60": None,
+             "2025-09-01T12:00:00Z": None, "1756684800": None, "": None, None: None}
+    df = spark.createDataFrame([(k,) for k in cases], "ts string")
+    rows = df.select("ts", F.date_format(event_time("ts"), "yyyy-MM-dd HH:mm:ss[.SSSSSS]").alias("t"),
+                     epoch_seconds(event_time("ts")).alias("e")).collect()
+    for r in rows:
+        want = cases[r.ts]
+        assert (r.t is None) == (want is None), r.ts
+        if want:
+            assert r.t.startswith(want[:19]) and r.e is not None
+    noon = [r.e for r in rows if r.ts == " 2025-09-01 12:00:00 "][0]
+    assert noon == 1756728000
+
+
+def test_sale_date_edges(spark):
+    from tessera.functions.cleaning import sale_date
+    cases = {"2/29/24 1:00": "2024-02-29", "2/29/23 1:00": None, "12/31/99 23:59": "2099-12-31",
+             "01/02/24 06:17": "2024-01-02", "1/2/24 6:7": None, "13/1/24 1:00": None}
+    df = spark.createDataFrame([(k,) for k in cases], "s string")
+    got = {r.s: (str(r.d) if r.d else None) for r in df.select("s", sale_date("s").alias("d")).collect()}
+    assert got == cases
