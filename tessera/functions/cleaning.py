@@ -111,3 +111,14 @@ def epoch_seconds(ts: Column | str) -> Column:
     """
     epoch = F.lit(EPOCH).cast("timestamp_ntz")
     return floor_seconds(micros_between(epoch, ts))
+
+
+def truncate_ntz(ts: Column | str, unit_micros: int) -> Column:
+    """Round a ``timestamp_ntz`` down to a whole ``unit_micros`` since 1970, staying zone-free.
+
+    ``date_trunc`` would return a zoned timestamp and truncate in the session
+    zone; this stays on the wall clock.
+    """
+    epoch = F.lit(EPOCH).cast("timestamp_ntz")
+    micros = micros_between(epoch, ts)
+    return F.timestamp_add("MICROSECOND", -F.pmod(micros, F.lit(unit_micros)), _col(ts))

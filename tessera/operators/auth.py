@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tessera.functions.cleaning import (epoch_seconds, event_time, first_word,
-                                        floor_seconds, micros_between)
+                                        floor_seconds, micros_between, truncate_ntz)
 from tessera.operators.grouping import most_frequent, top_k, value_counts
 from tessera.operators.sequence import run_starts, with_previous
 
@@ -135,7 +135,7 @@ def login_activity_by_account(raw: DataFrame) -> DataFrame:
 def hourly_logins_per_ip(raw: DataFrame) -> DataFrame:
     """``(ip, hour_start, n_events, n_logins)`` for LOGIN events."""
     events = login_events(dedup_events(clean_auth_log(raw)), require="ts")
-    return events.groupBy("ip", F.date_trunc("hour", "ts").alias("hour_start")).agg(
+    return events.groupBy("ip", truncate_ntz("ts", 3_600_000_000).alias("hour_start")).agg(
         F.count(F.lit(1)).alias("n_events"), F.count_distinct("login").alias("n_logins"))
 
 

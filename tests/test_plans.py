@@ -32,3 +32,8 @@ def test_sequence_windows_are_split_by_time_bucket(spark, data_dir):
 def test_mode_is_an_aggregate_not_a_window(spark, data_dir):
     plan = _plan(sales.top_payment_type(spark, os.path.join(data_dir, "sf0.01")))
     assert "Window" not in plan
+
+
+def test_hour_start_stays_zone_free(spark, data_dir):
+    schema = auth.hourly_logins_per_ip(spark, os.path.join(data_dir, "sf0.001")).schema
+    assert schema["hour_start"].dataType.simpleString() == "timestamp_ntz"
