@@ -92,9 +92,23 @@ def event_time(c: Column | str) -> Column:
 EPOCH = "1970-01-01 00:00:00"
 
 
+def micros_since_epoch(ts: Column | str) -> Column:
+    """Microseconds from 1970-01-01 00:00:00 to a ``timestamp_ntz``, free of any time zone.
+
+    Built from the date and the clock fields, which ``timestamp_ntz`` holds as
+    wall-clock values; differencing timestamps directly would pass them through
+    the session zone and shift times across daylight-saving changes.
+    """
+    t = _col(ts)
+    days = F.datediff(F.to_date(t), F.lit("1970-01-01").cast("date")).cast("bigint")
+    clock = F.hour(t).cast("bigint") * 3600 + F.minute(t).cast("bigint") * 60
+    seconds = (F.date_part(F.lit("SECOND"), t) * 1_000_000).cast("bigint")
+    return days * 86_400_000_000 + clock * 1_000_000 + seconds
+
+
 def micros_between(start: Column | str, end: Column | str) -> Column:
     """Microseconds from ``start`` to ``end`` (both ``timestamp_ntz``)."""
-    return F.timestamp_diff("MICROSECOND", _col(start), _col(end))
+    return micros_since_epoch(end) - micros_since_epoch(start)
 
 
 def floor_seconds(micros: Column) -> Column:
@@ -109,8 +123,7 @@ def epoch_seconds(ts: Column | str) -> Column:
     The fraction is dropped before any later subtraction, so 00:00:00.9 and
     00:00:03.1 end up three seconds apart.
     """
-    epoch = F.lit(EPOCH).cast("timestamp_ntz")
-    return floor_seconds(micros_between(epoch, ts))
+    return floor_seconds(micros_since_epoch(ts))
 
 
 def truncate_ntz(ts: Column | str, unit_micros: int) -> Column:
@@ -119,6 +132,5 @@ def truncate_ntz(ts: Column | str, unit_micros: int) -> Column:
     ``date_trunc`` would return a zoned timestamp and truncate in the session
     zone; this stays on the wall clock.
     """
-    epoch = F.lit(EPOCH).cast("timestamp_ntz")
-    micros = micros_between(epoch, ts)
+    micros = micros_since_epoch(ts)
     return F.timestamp_add("MICROSECOND", -F.pmod(micros, F.lit(unit_micros)), _col(ts))

@@ -19,7 +19,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tessera.functions.cleaning import (epoch_seconds, event_time, first_word,
-                                        floor_seconds, micros_between, truncate_ntz)
+                                        floor_seconds, micros_between, micros_since_epoch,
+                                        truncate_ntz)
 from tessera.operators.grouping import most_frequent, top_k, value_counts
 from tessera.operators.sequence import run_starts, with_previous
 
@@ -266,10 +267,9 @@ def login_sessions(raw: DataFrame, max_idle_seconds: int = 1800,
     """
     events = dedup_events(clean_auth_log(raw)) \
         .where(F.col("login").isNotNull() & F.col("ts").isNotNull())
-    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
     # Only columns the run window uses travel (the address as a tie-break that
     # changes nothing), so both branches of the run pass share one shuffle.
-    events = events.select("login", micros_between(epoch, "ts").alias("ts_us"), "ip")
+    events = events.select("login", micros_since_epoch("ts").alias("ts_us"), "ip")
     runs = run_starts(events, ["login"], "ts_us", ["ip"], max_idle_seconds * 1_000_000,
                       bucket_micros, "start_us")
     stats = runs.groupBy("login", "start_us").agg(

@@ -37,3 +37,18 @@ def test_mode_is_an_aggregate_not_a_window(spark, data_dir):
 def test_hour_start_stays_zone_free(spark, data_dir):
     schema = auth.hourly_logins_per_ip(spark, os.path.join(data_dir, "sf0.001")).schema
     assert schema["hour_start"].dataType.simpleString() == "timestamp_ntz"
+
+
+def test_results_do_not_depend_on_the_session_zone(spark, data_dir):
+    folder = os.path.join(data_dir, "sf0.01")
+    queries = (auth.clean_auth_log, auth.late_arrivals, auth.suspicious_logins,
+               auth.login_sessions, auth.hourly_logins_per_ip)
+    before = spark.conf.get("spark.sql.session.timeZone")
+    results = {}
+    try:
+        for zone in ("UTC", "America/New_York"):
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            results[zone] = [sorted(map(repr, q(spark, folder).collect())) for q in queries]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert results["UTC"] == results["America/New_York"]
