@@ -5,7 +5,7 @@ both links its address and its login.  Components are found by min-label
 propagation with pointer jumping, all as DataFrame joins and aggregates:
 
 1. every node takes the smallest label among itself and its neighbours
-   (one join of the edge list with the labels, one grouped ``min``);
+   (one join of the edge list with the labels, one grouped ``min``), twice;
 2. every node then takes the label of its label (``L(u) = L(L(u))``), which
    halves the remaining distance to the component's minimum each round.
 
@@ -43,10 +43,15 @@ def connected_components(edges: DataFrame, nodes: DataFrame, max_rounds: int = 6
         edges.select(F.col("b").alias("a"), F.col("a").alias("b"))), "graph-edges")
     labels = materialize(nodes.select("node", F.col("node").alias("label")).distinct(),
                          "graph-labels")
-    for _ in range(max_rounds):
-        offered = both.join(labels.withColumnRenamed("node", "a"), "a") \
+    def propagate(current: DataFrame) -> DataFrame:
+        offered = both.join(current.withColumnRenamed("node", "a"), "a") \
             .select(F.col("b").alias("node"), "label")
-        spread = labels.unionByName(offered).groupBy("node").agg(F.min("label").alias("label"))
+        return current.unionByName(offered).groupBy("node").agg(F.min("label").alias("label"))
+
+    for _ in range(max_rounds):
+        # Two propagation steps per written round: on the address-login graph
+        # that carries a label from login to login through their shared address.
+        spread = propagate(propagate(labels))
         hop = spread.select(F.col("node").alias("label"), F.col("label").alias("hop"))
         jumped = spread.join(hop, "label", "left").select(
             "node", F.least("label", F.coalesce("hop", "label")).alias("label"))
