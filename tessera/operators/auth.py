@@ -135,7 +135,7 @@ def login_activity_by_account(raw: DataFrame) -> DataFrame:
 
 def hourly_logins_per_ip(raw: DataFrame) -> DataFrame:
     """``(ip, hour_start, n_events, n_logins)`` for LOGIN events."""
-    events = login_events(dedup_events(clean_auth_log(raw)), require="ts")
+    events = login_events(dedup_events(clean_auth_log(raw)))
     return events.groupBy("ip", truncate_ntz("ts", 3_600_000_000).alias("hour_start")).agg(
         F.count(F.lit(1)).alias("n_events"), F.count_distinct("login").alias("n_logins"))
 
@@ -154,16 +154,25 @@ def failed_logins_by_ip(raw: DataFrame) -> DataFrame:
 def late_arrivals(raw: DataFrame, min_delay_seconds: int = 300) -> DataFrame:
     """Events that landed more than ``min_delay_seconds`` after they happened."""
     events = dedup_events(clean_auth_log(raw)).where(F.col("ts").isNotNull())
+    # floor(delay) > limit exactly when received_at >= ts + (limit + 1) s.  Written
+    # that way the test names ``ts`` once, so pushing it below the projection
+    # does not repeat the time parse.
+    late = events.where(F.col("received_at")
+                        >= F.timestamp_add("SECOND", F.lit(min_delay_seconds + 1), F.col("ts")))
     delay = floor_seconds(micros_between("ts", "received_at"))
-    return events.select("event_id", "ip", "login", "ts", "received_at",
-                         delay.alias("delay_seconds")) \
-        .where(F.col("delay_seconds") > min_delay_seconds)
+    return late.select("event_id", "ip", "login", "ts", "received_at",
+                       delay.alias("delay_seconds"))
 
 
-def login_events(events: DataFrame, require: str = "epoch_s") -> DataFrame:
-    """Cleaned events whose action is exactly LOGIN, with address, login and time."""
+def login_events(events: DataFrame) -> DataFrame:
+    """Cleaned events whose action is exactly LOGIN, with address, login and time.
+
+    The time test is on ``ts`` rather than ``epoch_s`` (NULL exactly when ``ts``
+    is): Spark pushes the test below the projection and inlines the column's
+    expression, and ``epoch_s`` would repeat the time parse several times.
+    """
     return events.where((F.col("action") == LOGIN) & F.col("ip").isNotNull()
-                        & F.col("login").isNotNull() & F.col(require).isNotNull())
+                        & F.col("login").isNotNull() & F.col("ts").isNotNull())
 
 
 def event_gaps(raw: DataFrame, bucket_seconds: int = SECONDS_BUCKET) -> DataFrame:
@@ -174,7 +183,7 @@ def event_gaps(raw: DataFrame, bucket_seconds: int = SECONDS_BUCKET) -> DataFram
     """
     events = clean_auth_log(raw).where(
         F.col("ip").isNotNull() & F.col("action").isNotNull() & F.col("login").isNotNull()
-        & F.col("epoch_s").isNotNull()).select("ip", "action", "login", "epoch_s")
+        & F.col("ts").isNotNull()).select("ip", "action", "login", "epoch_s")
     prev = with_previous(events, ["ip", "action"], "epoch_s", ["login"],
                          ["login", "epoch_s"], bucket_seconds)
     return prev.select("ip", "action", "login", "epoch_s", "prev_login",
