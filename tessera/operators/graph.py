@@ -1,22 +1,20 @@
-"""Connected components of the address-login graph.
-
-Nodes are distinct cleaned addresses and distinct logins; every log row with
-both links its address and its login.  Components are found by min-label
-propagation with pointer jumping, all as DataFrame joins and aggregates:
-
-1. every node takes the smallest label among itself and its neighbours
-   (one join of the edge list with the labels, one grouped ``min``), twice;
-2. every node then takes the label of its label (``L(u) = L(L(u))``), which
-   halves the remaining distance to the component's minimum each round.
-
-Labels are node keys that sort logins before addresses (``0<login>`` before
-``1<ip>``), so the final label of a component is its smallest login.  Each
-round's labels are written as a table below the shared checkpoint folder,
-which cuts the lineage so that a lost executor recomputes one round, not all
-of them.
-Hot nodes (a gateway address with very many logins) only appear as join keys
-of the edge list against a one-row-per-node label table, which AQE's skew-join
-handling splits.
+"""Connected components, and those of the address-login graph.
+
+Components are found by hooking and contraction, all as DataFrame joins and
+aggregates.  Each round
+
+1. lets every node that has a smaller neighbour point to the smallest one,
+2. follows those pointers to their ends by doubling (``p(u) = p(p(u))``), so a
+   chain of any length collapses in a logarithmic number of small joins, and
+3. replaces both ends of every link by the end of their pointers and drops the
+   links that now lie within one tree.
+
+Rounds go on until no link is left; there is no round limit, and only nodes
+that still have links take part.  Pointers always lead to smaller nodes, so a
+component's last root is its smallest node.  Each round's tables are written
+below the shared checkpoint folder, which cuts the lineage: a lost executor
+costs one round, not all of them.  Hot nodes appear only in map-side combined
+minima and as join keys that AQE's skew handling can split.
 """
 
 from __future__ import annotations
@@ -31,37 +29,57 @@ LOGIN_PREFIX = "0"
 IP_PREFIX = "1"
 
 
-def connected_components(edges: DataFrame, nodes: DataFrame, max_rounds: int = 64) -> DataFrame:
+def _follow(pointers: DataFrame) -> DataFrame:
+    """Replace every ``root`` by the last node its chain of pointers reaches."""
+    while True:
+        onward = pointers.select(F.col("node").alias("root"), F.col("root").alias("next"))
+        pointers = materialize(
+            pointers.select("node", "root").join(onward, "root", "left").select(
+                "node", F.coalesce("next", "root").alias("root"),
+                F.col("next").isNotNull().alias("moved")), "graph-pointers")
+        if pointers.where("moved").isEmpty():
+            return pointers.select("node", "root")
+
+
+def component_roots(links: DataFrame) -> DataFrame:
+    """``(node, root)`` for every node of ``links (a, b)`` that is not its component's smallest.
+
+    Links are undirected; repeated links, self links and links with a NULL end
+    are harmless.  Nodes absent from the result are their own root.
+    """
+    def tidy(frame: DataFrame) -> DataFrame:
+        return frame.where("a != b").select(F.least("a", "b").alias("a"),
+                                            F.greatest("a", "b").alias("b")).distinct()
+
+    links = materialize(tidy(links), "graph-links")
+    settled = None
+    while not links.isEmpty():
+        hooks = _follow(links.groupBy(F.col("b").alias("node")).agg(F.min("a").alias("root")))
+        if settled is None:
+            settled = hooks
+        else:
+            moved = hooks.select(F.col("node").alias("root"), F.col("root").alias("next"))
+            settled = materialize(
+                settled.join(moved, "root", "left")
+                .select("node", F.coalesce("next", "root").alias("root"))
+                .unionByName(hooks), "graph-roots")
+        for end in ("a", "b"):
+            to = hooks.select(F.col("node").alias(end), F.col("root").alias("to"))
+            links = links.join(to, end, "left").withColumn(end, F.coalesce("to", end)).drop("to")
+        links = materialize(tidy(links), "graph-links")
+    if settled is None:
+        settled = links.select(F.col("b").alias("node"), F.col("a").alias("root"))
+    return settled
+
+
+def connected_components(edges: DataFrame, nodes: DataFrame) -> DataFrame:
     """Label every node with the smallest node key of its component.
 
     ``edges`` has columns ``(a, b)`` (undirected) and ``nodes`` column
-    ``node``; returns ``(node, label)``.
+    ``node``; returns ``(node, label)``, one row per distinct node.
     """
-    # Both directions of every edge; address and login keys never collide, so
-    # the union of distinct edges and their reverses is already distinct.
-    both = materialize(edges.select("a", "b").unionByName(
-        edges.select(F.col("b").alias("a"), F.col("a").alias("b"))), "graph-edges")
-    labels = materialize(nodes.select("node", F.col("node").alias("label")).distinct(),
-                         "graph-labels")
-    def propagate(current: DataFrame) -> DataFrame:
-        offered = both.join(current.withColumnRenamed("node", "a"), "a") \
-            .select(F.col("b").alias("node"), "label")
-        return current.unionByName(offered).groupBy("node").agg(F.min("label").alias("label"))
-
-    for _ in range(max_rounds):
-        # Two propagation steps per written round: on the address-login graph
-        # that carries a label from login to login through their shared address.
-        spread = propagate(propagate(labels))
-        hop = spread.select(F.col("node").alias("label"), F.col("label").alias("hop"))
-        jumped = spread.join(hop, "label", "left").select(
-            "node", F.least("label", F.coalesce("hop", "label")).alias("label"))
-        jumped = materialize(jumped, "graph-labels")
-        changed = jumped.join(labels.withColumnRenamed("label", "old"), "node") \
-            .where(F.col("label") != F.col("old")).limit(1).count()
-        labels = jumped
-        if changed == 0:
-            break
-    return labels
+    return nodes.select("node").distinct().join(component_roots(edges), "node", "left").select(
+        "node", F.coalesce("root", "node").alias("label"))
 
 
 def ip_login_components(raw: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from tessera.operators.graph import connected_components
 from tessera.operators import similarity
 from tessera.plans import auth, corpus
 
@@ -121,3 +122,23 @@ def test_clusters_cover_non_zero_documents(spark, folder):
     assert {r.doc_id for r in clusters} == non_zero
     assert len({r.cluster for r in clusters}) > 1
     assert all(-1e-9 <= r.similarity <= 1 + 1e-9 for r in clusters)
+
+
+def test_long_chain_is_one_component(spark):
+    # Names rise from both ends towards the middle, so the smallest label has the
+    # longest way to go and every step on it looks like a local minimum.
+    size = 301
+    name = lambda i: f"n{min(i, size - 1 - i) * 2 + (i > size // 2):05d}"
+    links = spark.createDataFrame([(name(i), name(i + 1)) for i in range(size - 1)]
+                                  + [("x2", "x1"), ("x1", "x2"), ("x3", "x3")], "a string, b string")
+    nodes = spark.createDataFrame([(name(i),) for i in range(size)]
+                                  + [("x1",), ("x2",), ("x3",), ("x3",)], "node string")
+    got = {r.node: r.label for r in connected_components(links, nodes).collect()}
+    assert got.pop("x1") == got.pop("x2") == "x1" and got.pop("x3") == "x3"
+    assert len(got) == size and set(got.values()) == {name(0)}
+
+
+def test_components_of_no_links(spark):
+    empty = spark.createDataFrame([], "a long, b long")
+    nodes = spark.createDataFrame([(1,), (2,)], "node long")
+    assert {tuple(r) for r in connected_components(empty, nodes).collect()} == {(1, 1), (2, 2)}
