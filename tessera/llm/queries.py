@@ -9,13 +9,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import bpe, packing, simhash
+from tessera.llm import bpe, packing, pages, simhash, toxicity
 
 SEQUENCE_TOKENS = 4096
 SEQUENCE_END = 2
 TOKEN_LIMIT = 512
 SHINGLE_WORDS = 3
 FINGERPRINT_BITS = 2
+TOXIC_SCORE = 0.3
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -53,3 +54,23 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     found = simhash.near_duplicates(_table(spark, folder, "documents"), SHINGLE_WORDS, FINGERPRINT_BITS)
     return found.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"),
                         "component_id")
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's toxicity, learned from three quarters of the labels.
+
+    ``held_out`` marks the documents whose labels took no part.
+    """
+    docs = _table(spark, folder, "documents")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
+    model = toxicity.train(docs, _table(spark, folder, "labels").where(~held_out))
+    return docs.select("doc_id", held_out.alias("held_out"), model.score(F.col("text")).alias("score")) \
+        .withColumn("predicted", (F.col("score") >= TOXIC_SCORE).cast("int"))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every page and its length."""
+    table = _table(spark, folder, "pages")
+    text = pages.main_text(F.col("html"), pages.train(table))
+    return table.select("page_id", "url", text.alias("text")) \
+        .withColumn("n_chars", F.length("text").cast("long"))
