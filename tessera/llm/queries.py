@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import bpe, packing, pages, simhash, toxicity
+from tessera.llm import bpe, packing, pages, privacy, simhash, toxicity
 
 SEQUENCE_TOKENS = 4096
 SEQUENCE_END = 2
@@ -74,3 +74,14 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     text = pages.main_text(F.col("html"), pages.train(table))
     return table.select("page_id", "url", text.alias("text")) \
         .withColumn("n_chars", F.length("text").cast("long"))
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Where every document holds personal data, and how much of each kind."""
+    found = privacy.find_personal_data(_table(spark, folder, "documents"))
+    listed = lambda kinds: F.array_join(F.concat(*[
+        F.expr(f"transform({kind}, x -> concat_ws(':', '{kind}', x.start, x.end))") for kind in kinds]), ",")
+    return found.select(
+        "doc_id", *[F.size(kind).cast("long").alias(f"n_{kind}") for kind in privacy.PATTERNS],
+        F.sha2(listed(privacy.PATTERNS), 256).alias("base_sha256"),
+        listed([*privacy.PATTERNS, "term"]).alias("spans"))
