@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import bpe, packing, pages, privacy, simhash, toxicity
+from tessera.llm import bpe, packing, pages, privacy, repeats, simhash, toxicity
 
 SEQUENCE_TOKENS = 4096
 SEQUENCE_END = 2
@@ -17,6 +17,7 @@ TOKEN_LIMIT = 512
 SHINGLE_WORDS = 3
 FINGERPRINT_BITS = 2
 TOXIC_SCORE = 0.3
+REPEATED_WORDS = 35
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -85,3 +86,10 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", *[F.size(kind).cast("long").alias(f"n_{kind}") for kind in privacy.PATTERNS],
         F.sha2(listed(privacy.PATTERNS), 256).alias("base_sha256"),
         listed([*privacy.PATTERNS, "term"]).alias("spans"))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of every document lie in repeated passages, and a digest of the others."""
+    kept = repeats.remove_repeats(_table(spark, folder, "documents").select("doc_id", "text"), REPEATED_WORDS)
+    return kept.select("doc_id", "deduplicated.n_words", "deduplicated.n_removed",
+                       F.sha2("deduplicated.kept", 256).alias("kept_sha256"))
