@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import bpe, packing, pages, privacy, repeats, simhash, toxicity
+from tessera.llm import bpe, near_embeddings, neighbours, packing, pages, privacy, repeats, simhash, toxicity
 
 SEQUENCE_TOKENS = 4096
 SEQUENCE_END = 2
@@ -18,6 +18,7 @@ SHINGLE_WORDS = 3
 FINGERPRINT_BITS = 2
 TOXIC_SCORE = 0.3
 REPEATED_WORDS = 35
+QUERY_STEP = 50
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -93,3 +94,14 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     kept = repeats.remove_repeats(_table(spark, folder, "documents").select("doc_id", "text"), REPEATED_WORDS)
     return kept.select("doc_id", "deduplicated.n_words", "deduplicated.n_removed",
                        F.sha2("deduplicated.kept", 256).alias("kept_sha256"))
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The five nearest embeddings of every fiftieth one."""
+    return neighbours.nearest(_table(spark, folder, "embeddings"), F.col("vec_id") % QUERY_STEP == 0)
+
+
+def near_duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Links and groups of nearly equal embeddings; the first of each group is kept."""
+    found = near_embeddings.near_duplicates(_table(spark, folder, "embeddings"))
+    return found.withColumn("kept", F.col("vec_id") == F.col("component_id"))

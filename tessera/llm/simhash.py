@@ -28,6 +28,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tessera.llm.vectors import Groups
 from tessera.operators.graph import component_roots
 from tessera.session import materialize
 
@@ -85,26 +86,12 @@ class GrayIndex:
         for level in range(len(shared) - 1):  # a node keeps what its parent does not say
             shared[level] = shared[level] & ~np.repeat(shared[level + 1], FANOUT)[:len(shared[level])]
         self.shared, self.ones = shared, ones
-        self.root = np.arange(len(codes))
-
-    def _settle(self) -> None:
-        while not np.array_equal(up := self.root[self.root], self.root):
-            self.root = up
-
-    def _join(self, a: np.ndarray, b: np.ndarray) -> None:
-        while True:
-            self._settle()
-            low, high = np.minimum(self.root[a], self.root[b]), np.maximum(self.root[a], self.root[b])
-            apart = low != high
-            if not apart.any():
-                return
-            a, b = a[apart], b[apart]
-            np.minimum.at(self.root, high[apart], low[apart])
+        self.groups = Groups(len(codes))
 
     def _single(self) -> list[np.ndarray]:
         """For every node, the group all its codes are in already, or -1."""
-        low = high = self.root
-        levels = [self.root]
+        low = high = self.groups.settle()
+        levels = [low]
         for _ in self.shared[1:]:
             starts = np.arange(0, len(low), FANOUT)
             low, high = np.minimum.reduceat(low, starts), np.maximum.reduceat(high, starts)
@@ -117,7 +104,7 @@ class GrayIndex:
         node = np.tile(np.arange(len(self.ones[top])), len(asked))
         differ = np.zeros(len(who), np.int64)
         for level in range(top, -1, -1):
-            keep = single[level][node] != self.root[who]  # nothing new in the own group
+            keep = single[level][node] != single[0][who]  # nothing new in the own group
             who, node, differ = who[keep], node[keep], differ[keep]
             differ = differ + np.bitwise_count(
                 (self.codes[who] ^ self.ones[level][node]) & self.shared[level][node])
@@ -128,20 +115,20 @@ class GrayIndex:
                 inside = children < len(self.ones[level - 1])
                 who, differ = np.repeat(who, FANOUT)[inside], np.repeat(differ, FANOUT)[inside]
                 node = children[inside]
-        self._join(who, node)
+        self.groups.join(who, node)
 
     def links(self) -> tuple[np.ndarray, np.ndarray]:
         """Every code that is not the first of its group, with the first."""
         if len(self.codes) > 1:
             near = np.bitwise_count(self.codes[1:] ^ self.codes[:-1]) <= self.max_bits
-            self._join(np.flatnonzero(near), np.flatnonzero(near) + 1)
+            self.groups.join(np.flatnonzero(near), np.flatnonzero(near) + 1)
             at, step = 0, 64
             while at < len(self.codes):  # short steps first: what they join, later ones skip
                 self._search(np.arange(at, min(at + step, len(self.codes))), self._single())
                 at, step = at + step, min(2 * step, 2048)
-            self._settle()
-        others = np.flatnonzero(self.root != np.arange(len(self.codes)))
-        return self.codes[others], self.codes[self.root[others]]
+        root = self.groups.settle()
+        others = np.flatnonzero(root != np.arange(len(root)))
+        return self.codes[others], self.codes[root[others]]
 
 
 def _block_links(max_bits: int):
@@ -193,3 +180,15 @@ def near_duplicates(docs: DataFrame, words_per_shingle: int, max_bits: int) -> D
     firsts = grouped.groupBy("group").agg(F.min("first").alias("component_id"))
     named = grouped.join(firsts, "group").select("fingerprint", "component_id")
     return marked.join(named, "fingerprint").select("doc_id", "fingerprint", "component_id")
+
+
+def deduplicate(docs: DataFrame, words_per_shingle: int, max_bits: int) -> DataFrame:
+    """``docs`` with one row of every group of near duplicates, the one with the smallest id.
+
+    Rows are told apart by id and text, so NULL and repeated ids do no harm; of rows
+    that agree in both, one stays.  All columns are kept.
+    """
+    keyed = docs.withColumn("__row", F.struct(F.col("doc_id"), F.xxhash64("text").alias("text")))
+    groups = near_duplicates(keyed.select(F.col("__row").alias("doc_id"), "text"), words_per_shingle, max_bits)
+    first = groups.select(F.col("component_id").alias("__row")).distinct()
+    return keyed.join(first, "__row", "left_semi").dropDuplicates(["__row"]).drop("__row")
