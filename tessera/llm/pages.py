@@ -41,7 +41,7 @@ banner promo sidebar comment comments respond reply replies cookie cookies conse
 popup modal newsletter subscribe signup share social related recommended breadcrumb breadcrumbs pagination
 navigation contentinfo complementary search login widget disclaimer toolbar""".split())
 SEEN_BEFORE = 400.0
-SMOOTHING = 1.0
+SMOOTHING = 20.0
 #: How much a node's looks can say, in nats: what its name declares, and all else.
 DECLARED, HINTED = 15.0, 0.6
 
