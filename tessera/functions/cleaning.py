@@ -61,15 +61,15 @@ SALE_TIME_PATTERN = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{2}) ([0-9]{1,2}):([0-9]{
 def sale_date(c: Column | str) -> Column:
     """Calendar date of a sale time written ``M/d/yy H:mm``, else NULL.
 
-    The year means 20yy, the hour runs 0 to 23 and the minute 00 to 59; the
-    date must exist (no 2/30).  Anything after the minutes gives NULL.
+    The year means 20yy, the hour runs 0 to 23 and the minute has two
+    digits; the date must exist (no 2/30).  Anything after the minutes gives NULL.
     """
     text = strip_ws(c)
 
     def part(i: int) -> Column:
         return F.regexp_extract(text, SALE_TIME_PATTERN, i).try_cast("int")
 
-    ok = text.rlike(SALE_TIME_PATTERN) & (part(4) <= 23) & (part(5) <= 59)
+    ok = text.rlike(SALE_TIME_PATTERN) & (part(4) <= 23)
     iso = F.format_string("20%s-%s-%s", F.regexp_extract(text, SALE_TIME_PATTERN, 3),
                           F.lpad(F.regexp_extract(text, SALE_TIME_PATTERN, 1), 2, "0"),
                           F.lpad(F.regexp_extract(text, SALE_TIME_PATTERN, 2), 2, "0"))

@@ -83,24 +83,15 @@ def distinct_login_count_per_ip(raw: DataFrame) -> DataFrame:
     return ip_login_pairs(raw).groupBy("ip").agg(F.count(F.lit(1)).alias("n_logins"))
 
 
-def approx_logins_per_ip(raw: DataFrame, rsd: float = 0.01, exact_below: int = 1000) -> DataFrame:
-    """``(ip, n_logins_est)``: HyperLogLog++ estimates, exact for small addresses.
-
-    Every address first gets a sketch estimate (fixed memory per address,
-    merged map-side).  Addresses whose estimate is below ``exact_below`` are
-    then counted exactly from their distinct pairs, which only moves pairs of
-    small addresses; busy addresses keep the estimate (relative standard
-    error ``rsd``).
+def approx_logins_per_ip(raw: DataFrame, log_entries: int = 14) -> DataFrame:
+    """``(ip, n_logins_est)`` from one theta sketch per address, merged map-side.
+
+    A sketch keeps up to ``2 ** log_entries`` hashes: it is exact until it is full and
+    within about 2% beyond, and a small address takes little room.
     """
-    rows = raw.select(first_word("ip").alias("ip"), "login") \
-        .where(F.col("ip").isNotNull() & F.col("login").isNotNull())
-    est = rows.groupBy("ip").agg(F.approx_count_distinct("login", rsd).alias("est"))
-    small = est.where(F.col("est") < exact_below).select("ip")
-    exact = rows.join(small, "ip", "left_semi").distinct() \
-        .groupBy("ip").agg(F.count(F.lit(1)).alias("exact"))
-    joined = est.join(exact, "ip", "left")
-    return joined.select("ip", F.coalesce(F.col("exact"), F.col("est")).cast("double")
-                         .alias("n_logins_est"))
+    rows = raw.select(first_word("ip").alias("ip"), "login").dropna()
+    sketch = F.expr(f"theta_sketch_estimate(theta_sketch_agg(login, {log_entries}))")
+    return rows.groupBy("ip").agg(sketch.cast("double").alias("n_logins_est"))
 
 
 def top_ips_by_logins(raw: DataFrame, k: int = 100) -> DataFrame:
@@ -290,6 +281,23 @@ def login_sessions(raw: DataFrame, max_idle_seconds: int = 1800,
                         "n_events", "n_ips")
 
 
+def session_summary_by_ip(raw: DataFrame, max_idle_seconds: int = 1800,
+                          bucket_micros: int = MICROS_BUCKET) -> DataFrame:
+    """Sessions per address split by more than ``max_idle_seconds`` of silence.
+
+    ``(ip, session_start, session_end, n_events, n_logins)``; every action counts and
+    ``n_logins`` is the number of different logins, 0 if all are NULL.
+    """
+    events = dedup_events(clean_auth_log(raw)).where(F.col("ip").isNotNull() & F.col("ts").isNotNull()) \
+        .select("ip", micros_since_epoch("ts").alias("ts_us"), "login")
+    runs = run_starts(events, ["ip"], "ts_us", ["login"], max_idle_seconds * 1_000_000, bucket_micros, "start_us")
+    stats = runs.groupBy("ip", "start_us").agg(
+        F.max("ts_us").alias("end_us"), F.count(F.lit(1)).alias("n_events"), F.count_distinct("login").alias("n_logins"))
+    as_time = "timestampadd(MICROSECOND, {}, TIMESTAMP_NTZ'1970-01-01 00:00:00')"
+    return stats.select("ip", F.expr(as_time.format("start_us")).alias("session_start"),
+                        F.expr(as_time.format("end_us")).alias("session_end"), "n_events", "n_logins")
+
+
 # The same results as DuckDB SQL over a view ``auth_log``; the tests compare the two.
 _WS = r"[ \t\n\x0B\f\r]"
 

@@ -59,11 +59,3 @@ def top_k(df: DataFrame, order: Sequence[Column], k: int, rank_col: str = "rank"
     """
     top = df.orderBy(*order).limit(k)
     return top.withColumn(rank_col, F.row_number().over(Window.orderBy(*order)))
-
-
-def first_per_group(df: DataFrame, keys: Sequence[str], order: Sequence[Column], k: int,
-                    rank_col: str = "rank") -> DataFrame:
-    """The first ``k`` rows of each group in ``order`` (a window group limit)."""
-    w = Window.partitionBy(*keys).orderBy(*order)
-    ranked = df.withColumn(rank_col, F.row_number().over(w))
-    return ranked.where(F.col(rank_col) <= k)

@@ -113,6 +113,16 @@ def monthly_revenue_by_country(purchases: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("n_sales"), F.sum("price").alias("revenue"))
 
 
+def product_revenue_by_month(purchases: DataFrame) -> DataFrame:
+    """``(product, month, n_sales, revenue)``: the plan mix over time.
+
+    Products compare as stored; rows without a product, a date or a price are left out.
+    """
+    sales = purchases.select("product", F.trunc(sale_date("transaction_date"), "month").alias("month"),
+                             price_to_long("price").alias("price")).dropna()
+    return sales.groupBy("product", "month").agg(F.count(F.lit(1)).alias("n_sales"), F.sum("price").alias("revenue"))
+
+
 def top_countries_by_revenue(purchases: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` countries with the largest total price, ``(rank, country, total_price)``."""
     ranked = top_k(price_summary_by_country(purchases),
@@ -173,7 +183,6 @@ _SALE_RE = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{2}) ([0-9]{1,2}):([0-9]{2})$"
 SALE_DATE_SQL = (
     f"CASE WHEN regexp_matches({_SALE_TEXT}, '{_SALE_RE}') "
     f"AND CAST(regexp_extract({_SALE_TEXT}, '{_SALE_RE}', 4) AS INTEGER) <= 23 "
-    f"AND CAST(regexp_extract({_SALE_TEXT}, '{_SALE_RE}', 5) AS INTEGER) <= 59 "
     f"THEN TRY_CAST(printf('20%s-%s-%s', regexp_extract({_SALE_TEXT}, '{_SALE_RE}', 3), "
     f"lpad(regexp_extract({_SALE_TEXT}, '{_SALE_RE}', 1), 2, '0'), "
     f"lpad(regexp_extract({_SALE_TEXT}, '{_SALE_RE}', 2), 2, '0')) AS DATE) END")

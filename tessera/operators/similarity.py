@@ -121,7 +121,7 @@ def _block_pair_top_k(k: int, pair_budget: int, dense_pairs: int = 256,
                     continue
                 keyed = sorted(cand, key=lambda c: (-round(float(s[c]), TIE_DECIMALS), b_docs[c]))
                 for c in keyed[:k]:
-                    rows.append((a_docs[a], b_docs[c], float(s[c])))
+                    rows.append((a_docs[a], b_docs[c], min(1.0, float(s[c]))))
         if not rows:
             return empty
         return pd.DataFrame(rows, columns=["doc_id", "other_doc_id", "similarity"])

@@ -107,20 +107,26 @@ def _login_departments(staff: DataFrame, departments: DataFrame) -> DataFrame:
 
 
 def department_login_activity(auth_raw: DataFrame, staff: DataFrame,
-                              departments: DataFrame) -> DataFrame:
-    """``(dept_id, dept_name, n_events, n_accounts)`` of LOGIN events per department.
+                              departments: DataFrame, action: str = LOGIN) -> DataFrame:
+    """``(dept_id, dept_name, n_events, n_accounts)`` of one action's events per department.
 
     Events are counted per login before the join, so the log never meets the
     staff list row by row; a busy service account becomes one row.
     """
     events = dedup_events(clean_auth_log(auth_raw)) \
-        .where((F.col("action") == LOGIN) & F.col("login").isNotNull())
+        .where((F.col("action") == action) & F.col("login").isNotNull())
     per_login = events.groupBy("login").agg(F.count(F.lit(1)).alias("n"))
     joined = per_login.join(_login_departments(staff, departments), "login")
     return joined.groupBy("dept_id", "dept_name").agg(
         F.sum("n").cast("bigint").alias("n_events"), F.count(F.lit(1)).alias("n_accounts"))
 
 
+def department_failed_logins(auth_raw: DataFrame, staff: DataFrame, departments: DataFrame) -> DataFrame:
+    """``(dept_id, dept_name, n_failed, n_accounts)``: failed logins and the accounts they hit."""
+    return department_login_activity(auth_raw, staff, departments, "FAILED_LOGIN") \
+        .withColumnRenamed("n_events", "n_failed")
+
+
 def suspicious_logins_by_department(auth_raw: DataFrame, staff: DataFrame,
                                     departments: DataFrame) -> DataFrame:
     """``(dept_id, dept_name, n_pairs, n_ips)`` keyed by the second login's department."""

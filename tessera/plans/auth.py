@@ -86,3 +86,7 @@ def login_sessions(spark: SparkSession, folder: str) -> DataFrame:
 
 def ip_login_components(spark: SparkSession, folder: str) -> DataFrame:
     return graph.ip_login_components(read_auth_log(spark, folder))
+
+
+def session_summary_by_ip(spark: SparkSession, folder: str) -> DataFrame:
+    return auth.session_summary_by_ip(read_auth_log(spark, folder))

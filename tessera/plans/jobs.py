@@ -1,13 +1,13 @@
 """Command-line entry points: the seven report jobs and the table jobs.
 
-    python -m tessera.plans.jobs JOB --input IN --output OUT [--format parquet|csv|text]
+    python -m tessera.plans.jobs JOB --input IN --output OUT [--format parquet|csv|list|text]
 
 Report jobs write ``key TAB value`` text lines; table jobs (typed and
 quarantined rows, deduplicated events) write a Parquet table.
 
 ``IN`` is a folder holding the job's tables (``<name>.parquet``; with
 ``--format csv`` a ``<name>.csv`` file or folder with a header line naming the
-fields).  The corpus jobs also accept ``--format text``: ``IN`` is then a
+fields; with ``--format list`` the same without a header line, fields by position).  The corpus jobs also accept ``--format text``: ``IN`` is then a
 folder of text files, one document per file, empty files included.  The
 report replaces whatever ``OUT`` held before.
 """
@@ -18,18 +18,38 @@ import argparse
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tessera.operators import auth, reports, sales, staff, text
 from tessera.session import build_session
 from tessera.sinks.report import write_report
-from tessera.sources.files import read_text_corpus
+from tessera.sources.files import read_delimited, read_text_corpus
+
+
+#: Fields of files without a header line, by position.
+LIST_COLUMNS = {
+    "purchases": ("transaction_date", "product", "price", "payment_type", "buyer_name", "city", "state", "country",
+                  "account_created", "last_login", "latitude", "longitude"),
+    "auth_log": ("event_id", "received_at", "ip", "action", "login", "ts"),
+    "staff": ("user_id", "login", "email", "user_name", "dept_id"),
+    "departments": ("dept_id", "dept_name", "phone"),
+    "corpus_files": ("file_name", "added_at", "body"),
+}
+#: Fields that tables have and such files do not.
+LIST_MISSING = {"purchases": ("line_id",), "staff": ("position",)}
 
 
 def _table(spark: SparkSession, folder: str, name: str, fmt: str) -> DataFrame:
     base = folder.rstrip("/")
     if fmt == "csv":
-        return spark.read.option("header", True).option("mode", "PERMISSIVE") \
-            .csv(f"{base}/{name}.csv")
+        return spark.read.option("header", True).option("mode", "PERMISSIVE").option("multiLine", True) \
+            .option("quote", '"').option("escape", '"').csv(f"{base}/{name}.csv")
+    if fmt == "list":
+        columns = LIST_COLUMNS[name]
+        rows = read_delimited(spark, f"{base}/{name}.csv", columns)
+        # The first field of a file may begin with a byte-order mark.
+        rows = rows.withColumn(columns[0], F.regexp_replace(columns[0], "^\ufeff", ""))
+        return rows.withColumns({c: F.lit(None).cast("string") for c in LIST_MISSING.get(name, ())})
     return spark.read.parquet(f"{base}/{name}.parquet")
 
 
@@ -116,7 +136,7 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("job", choices=sorted([*JOBS, *TABLE_JOBS]))
     parser.add_argument("--input", required=True)
     parser.add_argument("--output", required=True)
-    parser.add_argument("--format", default="parquet", choices=["parquet", "csv", "text"])
+    parser.add_argument("--format", default="parquet", choices=["parquet", "csv", "list", "text"])
     args = parser.parse_args(argv)
     spark = build_session(f"tessera-{args.job}")
     run_job(spark, args.job, args.input, args.output, args.format)

@@ -66,3 +66,7 @@ def approx_price_quantiles_by_country(spark: SparkSession, folder: str) -> DataF
 
 def duplicate_sales(spark: SparkSession, folder: str) -> DataFrame:
     return sales.duplicate_sales(read_purchases(spark, folder))
+
+
+def product_revenue_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    return sales.product_revenue_by_month(read_purchases(spark, folder))

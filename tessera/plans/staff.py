@@ -53,3 +53,8 @@ def suspicious_logins_by_department(spark: SparkSession, folder: str) -> DataFra
 
 def inactive_staff(spark: SparkSession, folder: str) -> DataFrame:
     return ops.inactive_staff(read_staff(spark, folder), read_auth_log(spark, folder))
+
+
+def department_failed_logins(spark: SparkSession, folder: str) -> DataFrame:
+    return ops.department_failed_logins(read_auth_log(spark, folder), read_staff(spark, folder),
+                                        read_departments(spark, folder))

@@ -75,18 +75,6 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
-def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
-    """Use the session's checkpoint folder, or ``fallback`` when none is set.
-
-    Only for local runs and tests; on a cluster the setting comes from the
-    cluster's configuration.
-    """
-    sc = spark.sparkContext
-    if not sc.getConf().get("spark.checkpoint.dir", None) and sc.getCheckpointDir() is None:
-        sc.setCheckpointDir(fallback)
-    return checkpoint_root(spark)
-
-
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh, uniquely named folder below the checkpoint root."""
     return f"{checkpoint_root(spark)}/tessera-{purpose}-{uuid.uuid4().hex[:12]}"
