@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 POOL_PIECES = 200_000
-REMEMBERED_WORDS = 1_500_000
+REMEMBERED_WORDS = 800_000
 #: Characters that Python's ``split`` takes for white space and tokenizers do not.
 SEPARATORS = re.compile("[\x1c-\x1f]")
 
