@@ -24,6 +24,7 @@ import heapq
 import json
 import os
 import re
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -196,8 +197,7 @@ def encode(text: Column, vocabulary: str) -> Column:
     def ids_of(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         merges = _merges(vocabulary)
         ids = merges.ids
-        piece_ids = Memory(lambda piece: np.array(
-            [ids[t] for t in merges.encode(piece.encode())], np.int32).tobytes())
+        piece_ids = Memory(lambda piece: array("i", [ids[t] for t in merges.encode(piece.encode())]).tobytes())
         chunk_ids = Memory(lambda chunk: b"".join(map(piece_ids.__getitem__, PIECE.findall(chunk))))
         for batch in batches:
             coded = [b"".join(map(chunk_ids.__getitem__, CHUNK.findall(value.as_py() or "")))
@@ -214,7 +214,8 @@ def decode(ids: Column, vocabulary: str) -> Column:
     def bytes_of(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         merges = _merges(vocabulary)
         for batch in batches:
-            yield pa.array([merges.decode(value.as_py() or []) for value in batch], pa.binary())
+            offsets, flat = batch.offsets.to_pylist(), batch.values.to_numpy()
+            yield pa.array([merges.decode(flat[a:b].tolist()) for a, b in zip(offsets, offsets[1:])], pa.binary())
     return bytes_of(ids)
 
 
