@@ -14,7 +14,9 @@ whenever ``POOL_PIECES`` have come together.
 
 from __future__ import annotations
 
+import json
 import re
+import struct
 import zlib
 from collections import defaultdict
 from collections.abc import Iterator
@@ -22,12 +24,15 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 POOL_PIECES = 200_000
 REMEMBERED_WORDS = 800_000
+#: Words of characters that composing leaves alone and that have one lower-case form.
+PLAIN_WORD = re.compile("[!-~\u00c0-\u00ff]+")
 #: Characters that Python's ``split`` takes for white space and tokenizers do not.
 SEPARATORS = re.compile("[\x1c-\x1f]")
 
@@ -80,26 +85,75 @@ def best_fit_decreasing(lengths: list[int], size: int) -> list[tuple[int, int]]:
     return placed
 
 
+def _piece_pattern(path: str) -> regex.Pattern | None:
+    """The pattern that cuts words into pieces, if the tokenizer only folds and cuts its words.
+
+    That is: it composes characters, lower-cases them, keeps the matches of one pattern
+    and encodes each by itself.  Any other tokenizer gives None.
+    """
+    with open(path, encoding="utf-8") as file:
+        spec = json.load(file)
+    folding = [(step["type"], step.get("content")) for step in (spec["normalizer"] or {}).get("normalizers", [])]
+    match (spec["pre_tokenizer"] or {}).get("pretokenizers"):
+        case [{"type": "Split", "pattern": {"Regex": pattern}, "behavior": "Removed", "invert": True},
+              {"type": "ByteLevel", "add_prefix_space": False, "use_regex": False}] \
+                if folding == [("NFC", None), ("Replace", " "), ("Lowercase", None)]:
+            return regex.compile(pattern)
+    return None
+
+
+class Pieces(dict):
+    """The ids of pieces of words, each encoded when it is first asked for."""
+
+    def __init__(self, tokenizer: Tokenizer):
+        super().__init__()
+        self.model = tokenizer.model
+        self.as_bytes = {ord(c): "".join(piece for piece, _ in tokenizer.pre_tokenizer.pre_tokenize_str(c))
+                         for c in map(chr, range(0xC0, 0x100))}
+
+    def __missing__(self, piece: str) -> bytes:
+        ids = [token.id for token in self.model.tokenize(piece.translate(self.as_bytes))]
+        self[piece] = packed = struct.pack(f"<{len(ids)}I", *ids)
+        return packed
+
+
 class WordTokenizer:
     """Token ids of whole texts by a tokenizer whose tokens never span white space.
 
     A text's ids are those of its words in a row, so the ids of recent words are
-    remembered and only new words reach the tokenizer.
+    remembered and only new words are encoded.  New words of plain Latin letters, digits
+    and signs are cut into pieces here, and the tokenizer's model sees only new pieces;
+    the tokenizer itself encodes all others, which takes it four times as long.
     """
 
     def __init__(self, path: str):
         self.tokenizer, self.known = Tokenizer.from_file(path), {}
+        self.pattern = _piece_pattern(path)
+        self.pieces = Pieces(self.tokenizer) if self.pattern else {}
+        added = [re.escape(token.content) for token in self.tokenizer.get_added_tokens_decoder().values()]
+        self.added = re.compile("|".join(added) or "(?!)", re.IGNORECASE)
+
+    def _learn(self, words: list[str]) -> None:
+        others = words
+        if self.pattern:
+            others, cut, ids_of = [], self.pattern.findall, self.pieces.__getitem__
+            for word in words:
+                if PLAIN_WORD.fullmatch(word) and not self.added.search(word):
+                    self.known[word] = b"".join(map(ids_of, cut(word.lower())))
+                else:
+                    others.append(word)
+        for i in range(0, len(others), 10_000):
+            for word, coded in zip(others[i:i + 10_000],
+                                   self.tokenizer.encode_batch_fast(others[i:i + 10_000], add_special_tokens=False)):
+                self.known[word] = np.array(coded.ids, "<u4").tobytes()
 
     def ids(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers."""
-        if len(self.known) > REMEMBERED_WORDS:
-            self.known.clear()
+        for remembered in (self.known, self.pieces):
+            if len(remembered) > REMEMBERED_WORDS:
+                remembered.clear()
         words = [re.split(r"[^\S\x1c-\x1f]+", t) if SEPARATORS.search(t) else t.split() for t in texts]
-        new = list(set().union(*words).difference(self.known))
-        for i in range(0, len(new), 10_000):
-            for word, coded in zip(new[i:i + 10_000],
-                                   self.tokenizer.encode_batch(new[i:i + 10_000], add_special_tokens=False)):
-                self.known[word] = np.array(coded.ids, "<u4").tobytes()
+        self._learn(list(set().union(*words).difference(self.known)))
         return [b"".join(map(self.known.__getitem__, w)) for w in words]
 
 
