@@ -32,15 +32,24 @@ def first_word(c: Column | str) -> Column:
     return F.nullif(F.substring_index(strip_ws(c), " ", 1), F.lit(""))
 
 
-def price_to_long(c: Column | str) -> Column:
+def _or_fail(value: Column, source: Column | str, what: str) -> Column:
+    """``value``, but an error where only the cleaned value is NULL."""
+    raw = _col(source)
+    return F.when(value.isNotNull() | raw.isNull(), value) \
+        .otherwise(F.raise_error(F.concat(F.lit(f"not {what}: "), raw.cast("string"))))
+
+
+def price_to_long(c: Column | str, strict: bool = False) -> Column:
     """Integer price from text such as ``13,000`` or `` 250 ``.
 
     Every comma is removed and surrounding white space trimmed; what remains
     must be an optional sign and decimal digits that fit a signed 64-bit
-    integer, else NULL (``1200.50``, ``1 200``, ``n/a``, empty).
+    integer, else NULL (``1200.50``, ``1 200``, ``n/a``, empty).  With ``strict`` such
+    a text fails the job instead.
     """
     cleaned = strip_ws(F.regexp_replace(_col(c), ",", ""))
-    return F.when(cleaned.rlike("^[+-]?[0-9]+$"), cleaned.try_cast("bigint"))
+    price = F.when(cleaned.rlike("^[+-]?[0-9]+$"), cleaned.try_cast("bigint"))
+    return _or_fail(price, c, "an integer price") if strict else price
 
 
 def day_label(c: Column | str) -> Column:
@@ -79,14 +88,16 @@ def sale_date(c: Column | str) -> Column:
 EVENT_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,9})?$"
 
 
-def event_time(c: Column | str) -> Column:
+def event_time(c: Column | str, strict: bool = False) -> Column:
     """Parse ``yyyy-MM-dd HH:mm:ss[.fraction]`` (24-hour clock, no zone).
 
     The text is trimmed first; anything else (``T`` separators, zones, epoch
-    digits, impossible dates or times) gives NULL.  Microseconds are kept.
+    digits, impossible dates or times) gives NULL, or fails the job with ``strict``.
+    Microseconds are kept.
     """
     text = strip_ws(c)
-    return F.when(text.rlike(EVENT_TIME_PATTERN), text.try_cast("timestamp_ntz"))
+    time = F.when(text.rlike(EVENT_TIME_PATTERN), text.try_cast("timestamp_ntz"))
+    return _or_fail(time, c, "an event time") if strict else time
 
 
 EPOCH = "1970-01-01 00:00:00"

@@ -40,15 +40,16 @@ def clean_auth_log(raw: DataFrame) -> DataFrame:
     return typed.withColumn("epoch_s", epoch_seconds("ts"))
 
 
-def dedup_events(df: DataFrame) -> DataFrame:
-    """One row per ``event_id``.
+def dedup_events(df: DataFrame, *columns: str) -> DataFrame:
+    """One row per ``event_id``, with the named columns only, or all if none is named.
 
     A redelivered event repeats its whole row, and cleaning is a function of
     the row, so removing repeated rows removes exactly the copies.  A
     ``distinct`` over the row plans as a hash aggregate, where
-    ``dropDuplicates(["event_id"])`` would need a sort-based ``first()``.
+    ``dropDuplicates(["event_id"])`` would need a sort-based ``first()``.  Spark cannot
+    drop unused grouping keys, so callers name the columns that have to travel.
     """
-    return df.distinct()
+    return (df.select("event_id", *columns) if columns else df).distinct()
 
 
 def dedup_auth_log(raw: DataFrame) -> DataFrame:
@@ -74,7 +75,7 @@ def ip_login_pairs(raw: DataFrame) -> DataFrame:
 def logins_per_ip(raw: DataFrame) -> DataFrame:
     """``(ip, logins, n_logins)``: the sorted distinct logins of each address."""
     return ip_login_pairs(raw).groupBy("ip").agg(
-        F.array_sort(F.collect_list("login")).alias("logins"),
+        F.sort_array(F.collect_list("login")).alias("logins"),
         F.count(F.lit(1)).alias("n_logins"))
 
 
@@ -103,19 +104,20 @@ def top_ips_by_logins(raw: DataFrame, k: int = 100) -> DataFrame:
 def ips_per_login(raw: DataFrame) -> DataFrame:
     """``(login, ips, n_ips)``: sorted distinct addresses of each login."""
     return ip_login_pairs(raw).groupBy("login").agg(
-        F.array_sort(F.collect_list("ip")).alias("ips"), F.count(F.lit(1)).alias("n_ips"))
+        F.sort_array(F.collect_list("ip")).alias("ips"), F.count(F.lit(1)).alias("n_ips"))
 
 
 def most_frequent_login_per_ip(raw: DataFrame) -> DataFrame:
     """``(ip, login, n_events)``: the login with most distinct events per address."""
-    events = dedup_events(clean_auth_log(raw))
+    events = dedup_events(clean_auth_log(raw), "ip", "login")
     counts = value_counts(events, ["ip"], "login", "n_events")
     return most_frequent(counts, ["ip"], "login", "n_events")
 
 
 def login_activity_by_account(raw: DataFrame) -> DataFrame:
     """Per login: events, successful and failed logins, first/last time, addresses."""
-    events = dedup_events(clean_auth_log(raw)).where(F.col("login").isNotNull())
+    events = dedup_events(clean_auth_log(raw), "login", "action", "ts", "ip") \
+        .where(F.col("login").isNotNull())
     return events.groupBy("login").agg(
         F.count(F.lit(1)).alias("n_events"),
         F.count_if(F.col("action") == LOGIN).alias("n_login"),
@@ -126,14 +128,14 @@ def login_activity_by_account(raw: DataFrame) -> DataFrame:
 
 def hourly_logins_per_ip(raw: DataFrame) -> DataFrame:
     """``(ip, hour_start, n_events, n_logins)`` for LOGIN events."""
-    events = login_events(dedup_events(clean_auth_log(raw)))
+    events = login_events(dedup_events(clean_auth_log(raw), "ip", "action", "login", "ts"))
     return events.groupBy("ip", truncate_ntz("ts", 3_600_000_000).alias("hour_start")).agg(
         F.count(F.lit(1)).alias("n_events"), F.count_distinct("login").alias("n_logins"))
 
 
 def failed_logins_by_ip(raw: DataFrame) -> DataFrame:
     """``(ip, n_failed, n_login, failure_ratio)``; the ratio is NULL with no attempts."""
-    events = dedup_events(clean_auth_log(raw)).where(F.col("ip").isNotNull())
+    events = dedup_events(clean_auth_log(raw), "ip", "action").where(F.col("ip").isNotNull())
     counts = events.groupBy("ip").agg(
         F.count_if(F.col("action") == FAILED_LOGIN).alias("n_failed"),
         F.count_if(F.col("action") == LOGIN).alias("n_login"))
@@ -144,7 +146,8 @@ def failed_logins_by_ip(raw: DataFrame) -> DataFrame:
 
 def late_arrivals(raw: DataFrame, min_delay_seconds: int = 300) -> DataFrame:
     """Events that landed more than ``min_delay_seconds`` after they happened."""
-    events = dedup_events(clean_auth_log(raw)).where(F.col("ts").isNotNull())
+    events = dedup_events(clean_auth_log(raw), "ip", "login", "ts", "received_at") \
+        .where(F.col("ts").isNotNull())
     # floor(delay) > limit exactly when received_at >= ts + (limit + 1) s.  Written
     # that way the test names ``ts`` once, so pushing it below the projection
     # does not repeat the time parse.
@@ -247,7 +250,7 @@ def login_bursts(raw: DataFrame, max_gap_seconds: int = SUSPICIOUS_GAP_SECONDS,
     ``(ip, start_s, end_s, n_events, n_logins)`` for runs with at least
     ``min_logins`` distinct logins; events count once per ``event_id``.
     """
-    events = dedup_events(login_events(clean_auth_log(raw))) \
+    events = dedup_events(login_events(clean_auth_log(raw)), "ip", "login", "epoch_s") \
         .select("ip", "login", "epoch_s")
     runs = run_starts(events, ["ip"], "epoch_s", ["login"], max_gap_seconds, bucket_seconds,
                       "start_s")
@@ -265,7 +268,7 @@ def login_sessions(raw: DataFrame, max_idle_seconds: int = 1800,
     ``(login, session_start, session_end, n_events, n_ips)``; gaps are measured
     to the microsecond and a gap of exactly the limit stays in the session.
     """
-    events = dedup_events(clean_auth_log(raw)) \
+    events = dedup_events(clean_auth_log(raw), "login", "ts", "ip") \
         .where(F.col("login").isNotNull() & F.col("ts").isNotNull())
     # Only columns the run window uses travel (the address as a tie-break that
     # changes nothing), so both branches of the run pass share one shuffle.
@@ -288,7 +291,8 @@ def session_summary_by_ip(raw: DataFrame, max_idle_seconds: int = 1800,
     ``(ip, session_start, session_end, n_events, n_logins)``; every action counts and
     ``n_logins`` is the number of different logins, 0 if all are NULL.
     """
-    events = dedup_events(clean_auth_log(raw)).where(F.col("ip").isNotNull() & F.col("ts").isNotNull()) \
+    events = dedup_events(clean_auth_log(raw), "ip", "ts", "login") \
+        .where(F.col("ip").isNotNull() & F.col("ts").isNotNull()) \
         .select("ip", micros_since_epoch("ts").alias("ts_us"), "login")
     runs = run_starts(events, ["ip"], "ts_us", ["login"], max_idle_seconds * 1_000_000, bucket_micros, "start_us")
     stats = runs.groupBy("ip", "start_us").agg(

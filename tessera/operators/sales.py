@@ -12,7 +12,7 @@ of all rows is pre-aggregated in every task before the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tessera.functions.cleaning import day_label, price_to_long, sale_date
@@ -145,28 +145,21 @@ def price_quantiles_by_country(purchases: DataFrame, accuracy: int = 10_000) ->
 def duplicate_sales(purchases: DataFrame, id_col: str = "line_id") -> DataFrame:
     """Groups of records equal in every column but ``line_id``.
 
-    Grouping keys treat NULLs as equal.  Each group keeps its sorted line ids.
-    Only a small share of records repeat, so records are first reduced to two
-    independent 64-bit hashes of their other columns; only records whose hash
-    pair repeats are grouped on the full column values, which keeps the result
-    exact under hash collisions while the wide rows of unique records never
-    move.
+    NULLs count as equal, and so do 0.0 and -0.0.  Records are grouped by the SHA-256 of
+    their other columns, each written with its length so that no two records read
+    alike: one scan, and only digests and line ids move.  Each group keeps its sorted
+    line ids.
     """
-    others = [c for c in purchases.columns if c != id_col]
-    # Grouping treats 0.0 and -0.0 as equal; hashing sees their bits, so fold them.
-    doubles = {f.name for f in purchases.schema.fields
-               if f.dataType.typeName() in ("double", "float")}
-    values = [F.when(F.col(c) == 0, F.lit(0.0)).otherwise(F.col(c)) if c in doubles
-              else F.col(c) for c in others]
-    keyed = purchases.withColumn("_h1", F.xxhash64(*values)) \
-        .withColumn("_h2", F.hash(*[F.coalesce(v.cast("string"), F.lit("\u0000"))
-                                    for v in values]))
-    repeated = keyed.groupBy("_h1", "_h2").agg(F.count(F.lit(1)).alias("_k")) \
-        .where(F.col("_k") >= 2).select("_h1", "_h2")
-    candidates = keyed.join(repeated, ["_h1", "_h2"], "left_semi")
-    groups = candidates.groupBy(*others).agg(
-        F.array_sort(F.collect_list(id_col)).alias("line_ids"),
-        F.count(F.lit(1)).alias("n_rows"))
+    def written(field) -> Column:
+        value = F.col(field.name)
+        if field.dataType.typeName() in ("double", "float"):
+            value = F.when(value == 0, F.lit(0.0)).otherwise(value)
+        text = value.cast("string")
+        return F.coalesce(F.concat(F.length(text), F.lit(":"), text), F.lit("-"))
+
+    record = F.concat(*[written(f) for f in purchases.schema.fields if f.name != id_col])
+    groups = purchases.groupBy(F.sha2(record, 256).alias("digest")).agg(
+        F.sort_array(F.collect_list(id_col)).alias("line_ids"), F.count(F.lit(1)).alias("n_rows"))
     return groups.where(F.col("n_rows") >= 2).select(
         F.col("line_ids")[0].alias("first_line_id"), "line_ids", "n_rows")
 

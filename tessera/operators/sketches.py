@@ -3,23 +3,17 @@
 Vocabulary size uses Spark's HyperLogLog++ aggregate: a fixed-size register
 array per task, merged map-side, so memory does not grow with the corpus.
 
-Heavy hitters use mergeable Misra-Gries summaries (Agarwal et al., "Mergeable
-Summaries", 2012).  Each task folds its token batches into a summary of at
-most ``counters`` terms, whose counts undercount by at most ``T_p /
-(counters + 1)`` for a task that saw ``T_p`` tokens.  The summaries are merged
-by an ordinary grouped sum, which undercounts by at most ``T / (counters +
-1)`` overall.  Every term with ``n >= support * T`` therefore keeps an
-estimate of at least ``(support - 1 / (counters + 1)) * T``; the terms above
-that line -- at most ``1 / (support - 1 / (counters + 1))`` of them, a proven
-bound -- are broadcast and counted exactly in a second pass, so the reported
-counts are exact and no term below the support is reported.
+Heavy hitters use Spark's frequent-items sketch, ``approx_top_k``.  Terms are dealt
+to shards by hash, so all occurrences of a term meet in one sketch and no task
+merges the summaries of the whole corpus.  A sketch of ``counters`` terms never
+underestimates a term it reports and is off by a small share of its shard's tokens.
+The terms it puts at the support or above -- fewer than ``2 / support``, a proven
+bound -- are broadcast and counted exactly in a second pass, so the reported counts
+are exact and no term below the support is reported.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -33,33 +27,22 @@ def approx_distinct_terms(docs: DataFrame, rsd: float = 0.005) -> DataFrame:
     return terms.agg(F.approx_count_distinct("term", rsd).cast("double").alias("n_terms_est"))
 
 
-def _misra_gries(counters: int):
-    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        summary = pd.Series(dtype="int64")
-        for batch in batches:
-            summary = summary.add(batch["term"].value_counts(), fill_value=0)
-            if len(summary) > counters:
-                cut = summary.nlargest(counters + 1).iloc[-1]
-                summary = summary[summary > cut] - cut
-        yield pd.DataFrame({"term": summary.index.astype(object),
-                            "c": summary.to_numpy(dtype="int64")})
-    return summarize
-
-
-def heavy_hitters(docs: DataFrame, support: float = 0.001, counters: int = 4000) -> DataFrame:
+def heavy_hitters(docs: DataFrame, support: float = 0.001, counters: int = 8192,
+                  shards: int = 16) -> DataFrame:
     """Terms with at least ``support`` of all tokens: ``(term, n_est)``.
 
-    ``counters`` must exceed ``1 / support``; it bounds every task's memory.
+    ``counters`` must be at least ``4 / support``; it bounds the memory of every sketch.
     """
-    if counters + 1 <= 1 / support:
-        raise ValueError("counters must exceed 1 / support")
+    if counters < 4 / support:
+        raise ValueError("counters must be at least 4 / support")
     terms = docs.select(F.explode_outer(tokens("text")).alias("term")) \
         .where(F.col("term").isNotNull())
+    top = F.expr(f"approx_top_k(term, {int(2 / support)}, {counters})")
+    sketched = terms.groupBy(F.pmod(F.xxhash64("term"), F.lit(shards)).alias("shard")) \
+        .agg(top.alias("top"))
     total = terms.select(F.count(F.lit(1))).scalar()
-    summaries = terms.mapInPandas(_misra_gries(counters), "term string, c long")
-    merged = summaries.groupBy("term").agg(F.sum("c").alias("c"))
-    floor = F.lit(support - 1.0 / (counters + 1))
-    candidates = merged.where(F.col("c") >= floor * total).select("term")
+    candidates = sketched.select(F.explode("top").alias("t")) \
+        .where(F.col("t.count") >= F.lit(support) * total).select(F.col("t.item").alias("term"))
     exact = terms.join(F.broadcast(candidates), "term", "left_semi") \
         .groupBy("term").agg(F.count(F.lit(1)).alias("n"))
     return exact.where(F.col("n") >= F.lit(support) * total) \

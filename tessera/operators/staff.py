@@ -56,7 +56,7 @@ def department_roster(staff: DataFrame, departments: DataFrame) -> DataFrame:
     :func:`department_headcount` when only sizes are needed.
     """
     return user_departments(staff, departments).groupBy("dept_id", "dept_name").agg(
-        F.array_sort(F.collect_list("user_name")).alias("members"))
+        F.sort_array(F.collect_list("user_name")).alias("members"))
 
 
 def department_headcount(staff: DataFrame, departments: DataFrame) -> DataFrame:
@@ -87,7 +87,7 @@ def conflicting_department_ids(departments: DataFrame) -> DataFrame:
     ``(dept_id, names, n_rows)`` with the distinct non-null names sorted.
     """
     stats = departments.groupBy("dept_id").agg(
-        F.array_sort(F.collect_set("dept_name")).alias("names"),
+        F.sort_array(F.collect_set("dept_name")).alias("names"),
         F.count(F.lit(1)).alias("n_rows"),
         F.count_if(F.col("dept_name").isNull()).alias("n_null"))
     n_values = F.size("names") + F.when(F.col("n_null") > 0, 1).otherwise(0)
@@ -113,7 +113,7 @@ def department_login_activity(auth_raw: DataFrame, staff: DataFrame,
     Events are counted per login before the join, so the log never meets the
     staff list row by row; a busy service account becomes one row.
     """
-    events = dedup_events(clean_auth_log(auth_raw)) \
+    events = dedup_events(clean_auth_log(auth_raw), "action", "login") \
         .where((F.col("action") == action) & F.col("login").isNotNull())
     per_login = events.groupBy("login").agg(F.count(F.lit(1)).alias("n"))
     joined = per_login.join(_login_departments(staff, departments), "login")

@@ -125,19 +125,11 @@ def duplicate_documents(corpus_files: DataFrame, name_col: str = "file_name",
                         body_col: str = "body") -> DataFrame:
     """Groups of files with exactly the same non-empty body.
 
-    Bodies are first reduced to a SHA-256 digest so that only digests move in
-    the first shuffle; files whose digest repeats are then grouped on the full
-    body text, so the result is exact even under a digest collision.
+    Files are grouped by the SHA-256 of their bodies: one scan, and no body moves.
     """
-    files = corpus_files.where(F.col(body_col).isNotNull() & (F.col(body_col) != "")) \
-        .select(F.col(name_col).alias("doc_id"), F.col(body_col).alias("body"),
-                F.sha2(F.col(body_col), 256).alias("digest"))
-    repeated = files.groupBy("digest").agg(F.count(F.lit(1)).alias("k")) \
-        .where(F.col("k") >= 2).select("digest")
-    candidates = files.join(repeated, "digest", "left_semi")
-    groups = candidates.groupBy("digest", "body").agg(
-        F.array_sort(F.collect_list("doc_id")).alias("doc_ids"),
-        F.count(F.lit(1)).alias("n_docs"))
+    files = corpus_files.where(F.col(body_col) != "")
+    groups = files.groupBy(F.sha2(F.col(body_col), 256).alias("digest")).agg(
+        F.sort_array(F.collect_list(name_col)).alias("doc_ids"), F.count(F.lit(1)).alias("n_docs"))
     return groups.where(F.col("n_docs") >= 2).select(
         F.col("doc_ids")[0].alias("first_doc_id"), "doc_ids", "n_docs")
 

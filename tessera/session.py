@@ -9,6 +9,7 @@ depends on the host zone, and Arrow for the few pandas steps.
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -54,7 +55,8 @@ def checkpoint_root(spark: SparkSession) -> str:
 
     Read from ``spark.checkpoint.dir`` (or a directory already set on the
     context).  Jobs write lineage cuts and intermediate tables below it, so it
-    must be storage every executor can reach.
+    must be storage every executor can reach.  A local session, whose executor is this
+    process, gets a temporary folder if none is named.
     """
     sc = spark.sparkContext
     root = sc.getConf().get("spark.checkpoint.dir", None)
@@ -67,6 +69,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         current = sc.getCheckpointDir()
         if current:
             root = os.path.dirname(current.rstrip("/"))
+    if not root and sc.master.startswith("local") and "cluster" not in sc.master:
+        root = tempfile.mkdtemp(prefix="tessera-")
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at shared storage")

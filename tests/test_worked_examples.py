@@ -5,8 +5,10 @@ All rows here are made up for the tests.
 
 import math
 
+import pytest
 from pyspark.sql import functions as F
 
+from tessera.functions.cleaning import epoch_seconds, event_time, price_to_long
 from tessera.operators import auth, reports, sales, staff, text
 from tessera.sinks.report import number_lines
 
@@ -154,7 +156,6 @@ def test_duplicate_sales_fold_signed_zero_and_nulls(spark):
 
 
 def test_event_time_edges(spark):
-    from tessera.functions.cleaning import epoch_seconds, event_time
     cases = {"2025-09-01 00:00:00.123456789": "2025-09-01 00:00:00.123456",
              "2025-09-01 00:00:00.9": "2025-09-01 00:00:00.900000",
              " 2025-09-01 12:00:00 ": "2025-09-01 12:00:00", "2024-02-29 12:00:00": "2024-02-29 12:00:00",
@@ -173,9 +174,18 @@ def test_event_time_edges(spark):
 
 
 def test_sale_date_edges(spark):
-    from tessera.functions.cleaning import sale_date
     cases = {"2/29/24 1:00": "2024-02-29", "2/29/23 1:00": None, "12/31/99 23:59": "2099-12-31",
              "01/02/24 06:17": "2024-01-02", "1/2/24 6:7": None, "13/1/24 1:00": None}
     df = spark.createDataFrame([(k,) for k in cases], "s string")
     got = {r.s: (str(r.d) if r.d else None) for r in df.select("s", sale_date("s").alias("d")).collect()}
     assert got == cases
+
+
+def test_strict_parsing_fails_on_bad_values_only(spark):
+    good = spark.createDataFrame([("13,000", "2025-09-01 10:00:00"), (None, None)], "price string, ts string")
+    parse = lambda df: df.select(price_to_long("price", strict=True).alias("p"),
+                                 event_time("ts", strict=True).cast("string").alias("t")).collect()
+    assert [tuple(r) for r in parse(good)] == [(13000, "2025-09-01 10:00:00"), (None, None)]
+    for row in (("12.50", None), (None, "yesterday")):
+        with pytest.raises(Exception, match="not an (integer price|event time)"):
+            parse(spark.createDataFrame([row], "price string, ts string"))
