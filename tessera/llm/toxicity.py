@@ -6,14 +6,15 @@ is matched by walking the trie together with the word's Levenshtein automaton,
 whose states are bit masks, so that one walk finds every term within one edit.
 
 A match alone is not abuse: words around it count as well.  A window on both sides
-tells whether further terms stand close by and whether the term is quoted.  A
-logistic model over these sums gives the score.  Only the lexicon and the model's
+tells whether further terms stand close by, and a pair of quotation marks around a
+few words whether the term is quoted.  A logistic model over these sums gives the score.  Only the lexicon and the model's
 weights travel to the tasks, and every text is scored whole where it is read.
 """
 
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import compress, count
@@ -29,6 +30,10 @@ from tessera.session import materialize
 WORD = re.compile(r"[^\W_]+")
 WINDOW_WORDS = 8
 QUOTES = re.compile("[\"“”„«»]")
+#: Marks of one kind can form a pair, in either direction: „a“, “a”, «a» and »a«.
+QUOTE_KINDS = {"\"": 0, "“": 1, "”": 1, "„": 1, "«": 2, "»": 2}
+#: Marks with more words between them are no pair.
+QUOTED_WORDS = 32
 STEM_LENGTHS = range(4, 9)
 FEATURES = 6
 #: Tasks among which the labelled sample is dealt, whatever few files it came from.
@@ -111,6 +116,26 @@ class Lexicon:
         return best
 
 
+def quoted_words(text: str) -> set[int]:
+    """Places of the words that a pair of quotation marks encloses.
+
+    A mark that only touches what follows opens a quotation, one that only touches what
+    precedes it closes one.  Marks without a partner, as for inches, enclose nothing.
+    """
+    starts = [word.start() for word in WORD.finditer(text)]
+    quoted: set[int] = set()
+    opened: dict[int, int] = {}
+    for mark in QUOTES.finditer(text):
+        kind, place = QUOTE_KINDS[mark[0]], bisect_left(starts, mark.start())
+        before, after = text[max(mark.start() - 1, 0):mark.start()], text[mark.end():mark.end() + 1]
+        touches = bool(before.strip()), bool(after.strip())
+        if touches != (False, True) and place - opened.get(kind, -QUOTED_WORDS - 1) <= QUOTED_WORDS:
+            quoted.update(range(opened.pop(kind), place))
+        elif touches != (True, False) and not before.isalnum():
+            opened[kind] = place
+    return quoted
+
+
 class Reader:
     """Turns texts into the sums that the model weighs."""
 
@@ -124,15 +149,7 @@ class Reader:
         hits = list(compress(count(), (e is not None for e in edits)))
         if not hits:
             return [0.0] * (FEATURES - 1) + [1.0]
-        quoted = set()
-        if QUOTES.search(text):
-            inside = 0
-            at = 0
-            for i, match in enumerate(WORD.finditer(text.lower())):
-                inside += len(QUOTES.findall(text[at:match.start()]))
-                at = match.end()
-                if inside % 2:
-                    quoted.add(i)
+        quoted = quoted_words(text.lower()) if QUOTES.search(text) else ()
         abuse = [i for i in hits if i not in quoted]
         exact = sum(edits[i] == 0 for i in abuse)
         close = sum(b - a <= WINDOW_WORDS for a, b in zip(abuse, abuse[1:]))
