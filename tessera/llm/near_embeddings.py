@@ -4,10 +4,12 @@ Equal vectors count as one with a number of copies.  The others are dealt to sha
 around centres, each vector to its nearest few, so shards overlap.  Every shard links
 each vector to its nearest ones and prunes that list: an edge goes if a kept, closer
 neighbour leads to the same place.  A vector's lists from all its shards are united.
+Where many vectors crowd, a shard is cut into blocks of bounded size with a graph each.
 
-Then every vector is looked up in each of its shards.  The search starts from the shard's medoid and from the vector's own place, always follows the best
-places not yet visited, and goes on as long as it keeps finding vectors in range.  For
-some vectors the shard is also searched in full; as long as the graph finds too few of
+Then every vector is looked up in each of its shards, and one task does so for one pair
+of blocks.  The search starts from the block's medoid, from a few places spread over it
+and from the vector's own place, always follows the best places not yet visited, and goes on as long as it keeps finding vectors in range.  For
+some vectors the block is also searched in full; as long as the graph finds too few of
 those links, the search is widened.  What it finds is measured exactly and counted, a pair
 that shares several shards in the first of them, and reported as a spanning forest,
 not as pairs.
@@ -84,7 +86,7 @@ class Edges:
         return np.repeat(who, size), self.ends[np.repeat(self.begin[node], size) + place]
 
 
-def search(vectors: np.ndarray, edges: Edges, asked: np.ndarray, medoid: int, least: float,
+def search(vectors: np.ndarray, edges: Edges, asked: np.ndarray, starts: np.ndarray, least: float,
            beam: int) -> tuple[np.ndarray, np.ndarray]:
     """Pairs ``(asked, found)`` with a cosine of at least ``least``, by greedy search along edges.
 
@@ -93,7 +95,7 @@ def search(vectors: np.ndarray, edges: Edges, asked: np.ndarray, medoid: int, le
     n, rows = len(vectors), np.arange(len(asked))
     score = np.full((len(asked), n), -np.inf)
     done = np.zeros((len(asked), n), bool)
-    score[rows, medoid] = vectors[asked] @ vectors[medoid]
+    score[:, starts] = vectors[asked] @ vectors[starts].T
     score[rows, asked] = 1.0
     while True:
         enough = np.partition(score, n - beam, axis=1)[:, n - beam] if beam < n else np.full(len(asked), -np.inf)
@@ -110,7 +112,7 @@ def search(vectors: np.ndarray, edges: Edges, asked: np.ndarray, medoid: int, le
             score[w, v] = np.einsum("ij,ij->i", vectors[asked[w]], vectors[v])
 
 
-def _edges_of_shard(shard: pd.DataFrame) -> pd.DataFrame:
+def _edges_of_block(shard: pd.DataFrame) -> pd.DataFrame:
     ids = shard["kind"].to_numpy()
     if len(ids) < 2:
         return pd.DataFrame({"kind": ids, "edges": [[] for _ in ids]})
@@ -123,47 +125,75 @@ def _edges_of_shard(shard: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame({"kind": ids, "edges": np.split(ids[end], np.searchsorted(start, np.arange(1, len(ids))))})
 
 
-def _links_of_shard(least: float, recall: float):
+def cut_shards(shards: DataFrame, block_rows: int) -> DataFrame:
+    """``shards`` with the ``block`` of each row and the number of ``blocks`` of its shard.
+
+    A block has about ``block_rows`` rows at most, however many its shard has.
+    """
+    blocks = shards.groupBy("shard").agg(F.ceil(F.count("*") / block_rows).cast("int").alias("blocks"))
+    return shards.join(F.broadcast(blocks), "shard").withColumn("block", F.expr("CAST(pmod(kind, blocks) AS int)"))
+
+
+def _spread(places: np.ndarray, most: int) -> np.ndarray:
+    return places[np.linspace(0, len(places) - 1, min(most, len(places))).astype(int)]
+
+
+def _links_of_blocks(least: float, recall: float):
     def links(shard: pd.DataFrame) -> pd.DataFrame:
+        """Links from the vectors of block ``low`` to those of block ``high``, which may be the same."""
         shard = shard.sort_values("kind", ignore_index=True)
         ids, copies = shard["kind"].to_numpy(), shard["copies"].to_numpy()
         vectors, n = unit(shard["embedding"]), len(shard)
+        block, low, high = shard["block"].to_numpy(), shard["low"][0], shard["high"][0]
+        inside = block == high
+        asked, graph = np.flatnonzero(block == low), np.flatnonzero(inside)
+        if not len(asked) or not len(graph):
+            return pd.DataFrame({"kind": ids[:0], "first": ids[:0], "n_links": copies[:0]})
         lists = []
         for own in shard["edges"]:
             own = np.unique(np.asarray(own, np.int64))
             at = np.minimum(np.searchsorted(ids, own), n - 1)
-            lists.append(at[ids[at] == own])  # the others live in other shards
+            lists.append(at[(ids[at] == own) & inside[at]])  # the others live in other blocks
         edges = Edges(lists)
-        asked, own_shards, here = np.arange(n), np.stack(shard["shards"]), shard["shard"][0]
-        medoid = int((vectors @ vectors.mean(0)).argmax())
-        audited = asked[np.linspace(0, len(asked) - 1, min(AUDIT, len(asked))).astype(int)]
-        true = int((vectors[audited] @ vectors.T >= least).sum())
+        own_shards, here = np.stack(shard["shards"]), shard["shard"][0]
+        medoid = graph[(vectors[graph] @ vectors[graph].mean(0)).argmax()]
+
+        def find(some: np.ndarray, beam: int) -> tuple[np.ndarray, np.ndarray]:
+            starts = np.append(_spread(graph, beam), medoid)
+            a, b = search(vectors, edges, some, starts, least, beam)
+            return a[inside[b]], b[inside[b]]
+        audited = _spread(asked, AUDIT)
+        true = int((vectors[audited] @ vectors[graph].T >= least).sum())
         beam = 8
-        while beam < n and len(search(vectors, edges, audited, medoid, least, beam)[0]) < recall * true:
+        while beam < n and len(find(audited, beam)[0]) < recall * true:
             beam *= 4
         groups, count = Groups(n), np.zeros(n, np.int64)
-        block = max(1, min(256, 4_000_000 // n))
-        for start in range(0, len(asked), block):
-            a, b = search(vectors, edges, asked[start:start + block], medoid, least, beam)
+        step = max(1, min(256, 4_000_000 // n))
+        for start in range(0, len(asked), step):
+            a, b = find(asked[start:start + step], beam)
             groups.join(a, b)
             for part in range(0, len(a), 500_000):
                 x, y = a[part:part + 500_000], b[part:part + 500_000]
                 shared = (own_shards[x][:, :, None] == own_shards[y][:, None, :]).any(2)
                 first = np.where(shared, own_shards[x], np.iinfo(np.int32).max).min(1) == here
                 count += np.bincount(x[first], copies[y[first]], n).astype(np.int64)
+                if low != high:
+                    count += np.bincount(y[first], copies[x[first]], n).astype(np.int64)
         root = groups.settle()
-        return pd.DataFrame({"kind": ids, "first": ids[root], "n_links": count})
+        told = (count > 0) | (root != np.arange(n)) | (low == high)
+        return pd.DataFrame({"kind": ids[told], "first": ids[root[told]], "n_links": count[told]})
     return links
 
 
 def near_duplicates(embeddings: DataFrame, least: float = 0.95, recall: float = 0.98, shard_rows: int = 1000,
-                    overlap: int = 4, sample_rows: int = 20_000) -> DataFrame:
+                    overlap: int = 4, sample_rows: int = 20_000, block_rows: int = 4000) -> DataFrame:
     """``(vec_id, n_links, component_id)`` for every row of ``embeddings (vec_id, embedding)``.
 
     ``n_links`` is the number of other rows found with a cosine of at least ``least``
     and ``component_id`` the smallest id that links reach.  Rows without a direction
     link with nothing; repeated rows link with each other.  The centres are chosen
-    from at most ``sample_rows`` vectors.
+    from at most ``sample_rows`` vectors, and no task compares more than two blocks of
+    about ``block_rows`` vectors.
     """
     rows = materialize(
         embeddings.select(F.col("vec_id").cast("long"), direction("embedding").alias("embedding"))
@@ -183,12 +213,15 @@ def near_duplicates(embeddings: DataFrame, least: float = 0.95, recall: float =
                 dealt = batch.loc[batch.index.repeat(near.shape[1])].reset_index(drop=True)
                 yield dealt.assign(shard=near.ravel(), shards=[*np.repeat(near, near.shape[1], axis=0)])
 
-    shards = materialize(kinds.select("kind", "copies", "embedding").mapInPandas(
+    dealt = materialize(kinds.select("kind", "copies", "embedding").mapInPandas(
         deal, "kind long, copies long, embedding array<double>, shard int, shards array<int>"), "near-embeddings-shards")
-    edges = shards.groupBy("shard").applyInPandas(_edges_of_shard, "kind long, edges array<long>") \
+    shards = cut_shards(dealt, block_rows)
+    edges = shards.groupBy("shard", "block").applyInPandas(_edges_of_block, "kind long, edges array<long>") \
         .groupBy("kind").agg(F.flatten(F.collect_list("edges")).alias("edges"))
-    found = materialize(shards.join(edges, "kind").groupBy("shard").applyInPandas(
-        _links_of_shard(least, recall), "kind long, first long, n_links long"), "near-embeddings-links")
+    pairs = shards.join(edges, "kind").withColumn("other", F.explode(F.expr("sequence(0, blocks - 1)"))) \
+        .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")}).drop("blocks", "other")
+    found = materialize(pairs.groupBy("shard", "low", "high").applyInPandas(
+        _links_of_blocks(least, recall), "kind long, first long, n_links long"), "near-embeddings-links")
     roots = component_roots(found.select(F.col("kind").alias("a"), F.col("first").alias("b")))
     grouped = kinds.select("kind", "first_id").join(roots.withColumnRenamed("node", "kind"), "kind", "left") \
         .withColumn("root", F.coalesce("root", "kind"))

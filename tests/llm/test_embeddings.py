@@ -52,6 +52,21 @@ def test_near_duplicates(frame, vectors):
     assert np.mean([rows[i].component_id == label[i] for i in range(len(unit))]) > 0.95
 
 
+def test_crowded_vectors_are_compared_in_blocks(spark):
+    chance = np.random.default_rng(8)
+    vectors = np.eye(16)[0] + 0.06 * chance.normal(size=(900, 16))
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    true = (unit @ unit.T >= 0.95).sum(1) - 1
+    frame = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    rows = near_embeddings.near_duplicates(frame, block_rows=200).collect()
+    found = np.array([r.n_links for r in sorted(rows)])
+    assert len(rows) == 900 and (found <= true).all() and found.sum() >= 0.98 * true.sum()
+    assert {r.component_id for r in rows if true[r.vec_id]} == {0}
+    shards = frame.select(F.xxhash64("vec_id").alias("kind"), F.lit(0).alias("shard"))
+    sizes = near_embeddings.cut_shards(shards, 200).groupBy("shard", "block").count().collect()
+    assert len(sizes) == 5 and max(r["count"] for r in sizes) < 260
+
+
 def test_few_and_no_vectors(spark):
     none = spark.createDataFrame([], "vec_id long, embedding array<float>")
     two = spark.createDataFrame([(0, [1.0, 0.0]), (1, [1.0, 1.0])], "vec_id long, embedding array<float>")
