@@ -27,6 +27,7 @@ import re
 from array import array
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -43,6 +44,7 @@ PIECE = regex.compile(
 #: White space and the word after it.  No piece spans two chunks and a chunk's
 #: pieces do not depend on its surroundings, so a chunk's tokens can be remembered.
 CHUNK = re.compile(rf"[{WHITE}]*[^{WHITE}]+|[{WHITE}]+")
+LEADING_WHITE = re.compile(rf"[{WHITE}]*")
 
 LEAF_BYTES = 48
 REMEMBERED = 500_000
@@ -243,13 +245,32 @@ class TokenCounter:
             return sum(n for _, n in self.chunks(text))
         return sum(map(self.of_chunk.__getitem__, CHUNK.findall(text)))
 
+    def prefixes(self, chunk: str) -> list[int]:
+        """Token counts of a chunk's first 0, 1, 2, ... characters, read from its pieces' tables."""
+        def table(piece: str) -> list[int]:
+            if len(piece) <= 3:  # a contraction cut short is no longer one piece
+                return [self.count(piece[:k]) for k in range(len(piece) + 1)]
+            counts = self.merges.prefix_counts(piece.encode())
+            return [counts[at] for at in accumulate((len(c.encode()) for c in piece), initial=0)]
+        # White space is one piece as long as no word follows it.
+        white = LEADING_WHITE.match(chunk)[0]
+        counts, used, at = table(white), 0, 0
+        for piece in PIECE.findall(chunk):
+            if at + len(piece) <= len(white):
+                used += self.of_piece[piece]
+            else:
+                own = table(piece)
+                counts += [used + n for n in own[max(len(white) - at, 0) + 1:]]
+                used += own[-1]
+            at += len(piece)
+        return counts
+
     def fit(self, text: str, budget: int) -> int:
         """Characters of the longest prefix that has at most ``budget`` tokens."""
         used = end = 0
         for chunk, n in self.chunks(text):
             if used + n > budget:
-                return end + max(k for k in range(len(chunk))
-                                 if used + self.count(chunk[:k]) <= budget)
+                return end + max(k for k, part in enumerate(self.prefixes(chunk)[:-1]) if used + part <= budget)
             used, end = used + n, end + len(chunk)
         return end
 
