@@ -8,7 +8,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from tessera.functions.cleaning import epoch_seconds, event_time, price_to_long
+from tessera.functions.cleaning import epoch_seconds, event_time, price_to_long, sale_date
 from tessera.operators import auth, reports, sales, staff, text
 from tessera.sinks.report import number_lines
 
