@@ -9,7 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import bpe, near_embeddings, neighbours, packing, pages, privacy, repeats, simhash, toxicity
+from tessera.llm import (bpe, near_embeddings, neighbours, packing, pages, privacy, repeats, simhash, token_files,
+                         toxicity)
+from tessera.session import new_work_dir
 
 SEQUENCE_TOKENS = 4096
 SEQUENCE_END = 2
@@ -19,6 +21,7 @@ FINGERPRINT_BITS = 2
 TOXIC_SCORE = 0.3
 REPEATED_WORDS = 35
 QUERY_STEP = 50
+DOCUMENT_END = 0
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -105,3 +108,11 @@ def near_duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """Links and groups of nearly equal embeddings; the first of each group is kept."""
     found = near_embeddings.near_duplicates(_table(spark, folder, "embeddings"))
     return found.withColumn("kept", F.col("vec_id") == F.col("component_id"))
+
+
+def stored_token_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Where every document's token ids lie in token files, read back from them, and their checksum."""
+    path = new_work_dir(spark, "token-files")
+    token_files.write(_table(spark, folder, "documents"), path, bpe.tokenizer_file("byte_bpe_50k.json"), DOCUMENT_END)
+    return token_files.read(spark, path).select(
+        "doc_id", "start", "n_tokens", token_files.checksum(F.col("ids")).alias("ids_crc32"))
