@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import (bpe, near_embeddings, neighbours, packing, pages, privacy, repeats, simhash, token_files,
+from tessera.llm import (bpe, near_embeddings, neighbours, packing, pages, privacy, ranking, repeats, simhash, token_files,
                          toxicity)
 from tessera.session import new_work_dir
 
@@ -22,6 +22,7 @@ TOXIC_SCORE = 0.3
 REPEATED_WORDS = 35
 QUERY_STEP = 50
 DOCUMENT_END = 0
+BEST_DOCUMENTS = 20
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -116,3 +117,8 @@ def stored_token_ids(spark: SparkSession, folder: str) -> DataFrame:
     token_files.write(_table(spark, folder, "documents"), path, bpe.tokenizer_file("byte_bpe_50k.json"), DOCUMENT_END)
     return token_files.read(spark, path).select(
         "doc_id", "start", "n_tokens", token_files.checksum(F.col("ids")).alias("ids_crc32"))
+
+
+def best_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The twenty documents that match each benchmark item best, to see where its text has leaked."""
+    return ranking.search(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"), BEST_DOCUMENTS)
