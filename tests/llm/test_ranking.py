@@ -55,7 +55,8 @@ def test_search_equals_brute_force(spark, monkeypatch):
     assert sorted(map(tuple, ranking.search(frame.repartition(2), asked).collect())) == want
 
 
-def test_bounds_rule_out_most_intervals():
+def test_bounds_rule_out_most_documents(monkeypatch):
+    monkeypatch.setattr(ranking, "AT_ONCE", 1)  # strictly the best interval first
     chance = np.random.default_rng(3)
     docs = np.repeat(np.arange(16_000), 3)
     impacts = chance.integers(1, 1000, len(docs))
@@ -66,7 +67,7 @@ def test_bounds_rule_out_most_intervals():
     none = np.empty(0, np.int64)
     scores, ids = postings.improve((none, none), np.arange(3), np.ones(3, np.int64), 20)
     assert ids.tolist() == list(range(7000, 7020)) and set(scores) == {15_000}
-    assert sum(scored) < 16_000 / 4
+    assert sum(scored) < 1000
 
 
 def test_odd_tables(spark):
