@@ -117,6 +117,11 @@ def micros_since_epoch(ts: Column | str) -> Column:
     return days * 86_400_000_000 + clock * 1_000_000 + seconds
 
 
+def time_from_micros(micros: Column | str) -> Column:
+    """The ``timestamp_ntz`` so many microseconds after 1970-01-01 00:00:00."""
+    return F.timestamp_add("MICROSECOND", _col(micros), F.lit(EPOCH).cast("timestamp_ntz"))
+
+
 def micros_between(start: Column | str, end: Column | str) -> Column:
     """Microseconds from ``start`` to ``end`` (both ``timestamp_ntz``)."""
     return micros_since_epoch(end) - micros_since_epoch(start)

@@ -12,7 +12,7 @@ of all rows is pre-aggregated in every task before the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.cleaning import day_label, price_to_long, sale_date
@@ -164,6 +164,69 @@ def duplicate_sales(purchases: DataFrame, id_col: str = "line_id") -> DataFrame:
         F.col("line_ids")[0].alias("first_line_id"), "line_ids", "n_rows")
 
 
+def price_summary_by_level(purchases: DataFrame) -> DataFrame:
+    """Number, total and mean price of sales for every subset of country, payment type and month.
+
+    ``(level, country, payment_type, month, n_sales, total_price, avg_price)``: ``level`` names the
+    subset, ``all`` for none; columns outside it are NULL, and within it NULL is the group of
+    sales without the value.  One pass: every task adds up its own cells at all eight levels before
+    the shuffle.
+    """
+    names = ["country", "payment_type", "month"]
+    priced = purchases.select(
+        "country", "payment_type", F.trunc(sale_date("transaction_date"), "month").alias("month"),
+        price_to_long("price").alias("price")).where(F.col("price").isNotNull())
+    level = F.concat_ws(",", *[F.when(F.grouping(c) == 0, F.lit(c)) for c in names])
+    return priced.cube(*names).agg(
+        level.alias("level"), F.count(F.lit(1)).alias("n_sales"), F.sum("price").alias("total_price"),
+        F.avg("price").alias("avg_price")) \
+        .select(F.coalesce(F.nullif("level", F.lit("")), F.lit("all")).alias("level"), *names,
+                "n_sales", "total_price", "avg_price")
+
+
+def revenue_by_signup_cohort(purchases: DataFrame) -> DataFrame:
+    """``(cohort_month, months_since_signup, n_sales, revenue)``: how long customers keep buying.
+
+    A cohort is the month in which accounts were created; months are counted by the calendar and are
+    negative for sales before the account.
+    """
+    sales = purchases.select(
+        price_to_long("price").alias("price"), sale_date("transaction_date").alias("sold"),
+        sale_date("account_created").alias("joined")).dropna()
+    months = (F.year("sold") - F.year("joined")) * 12 + F.month("sold") - F.month("joined")
+    return sales.groupBy(F.trunc("joined", "month").alias("cohort_month"), months.alias("months_since_signup")) \
+        .agg(F.count(F.lit(1)).alias("n_sales"), F.sum("price").alias("revenue"))
+
+
+def unusual_sales_days(purchases: DataFrame, days: int = 28, spreads: int = 3) -> DataFrame:
+    """Dates on which a country's revenue departs from that of the ``days`` dates before by more than
+    ``spreads`` standard deviations: ``(country, sale_date, revenue, usual_revenue, spread)``.
+
+    Dates without sales count as 0.  After the sums per date, a country has one row per calendar day, so its
+    window is small whatever it sells.  The test compares squares of whole numbers, so
+    rounding never decides it; a day's revenue beyond 10**17 would overflow them and fails the job.
+    """
+    sales = purchases.select("country", sale_date("transaction_date").alias("sale_date"),
+                             price_to_long("price").alias("price")).dropna()
+    daily = sales.groupBy("country", "sale_date").agg(F.sum("price").alias("revenue"))
+    calendar = daily.groupBy("country").agg(F.min("sale_date").alias("first"), F.max("sale_date").alias("last")) \
+        .select("country", "first", F.explode(F.sequence("first", "last")).alias("sale_date"))
+    filled = calendar.join(daily, ["country", "sale_date"], "left") \
+        .withColumn("revenue", F.coalesce("revenue", F.lit(0)))
+    before = Window.partitionBy("country").orderBy("sale_date").rowsBetween(-days, -1)
+    exact = F.col("revenue").cast("decimal(38,0)")
+    total, squares = F.sum("revenue").over(before), F.sum((exact * exact).cast("decimal(38,0)")).over(before)
+    judged = filled.select("country", "sale_date", "first", "revenue", total.alias("total"),
+                           squares.cast("decimal(38,0)").alias("squares"))
+    whole = lambda c: c.cast("decimal(38,0)")
+    gap = whole(F.col("revenue") * days - F.col("total"))
+    variance = whole(F.col("squares") * days - whole(whole(F.col("total")) * whole(F.col("total"))))
+    return judged.where(F.col("sale_date") >= F.date_add("first", days)) \
+        .where(whole(gap * gap) > whole(variance * (spreads * spreads))) \
+        .select("country", "sale_date", "revenue", (F.col("total") / days).alias("usual_revenue"),
+                (F.sqrt(variance.cast("double")) / days).alias("spread"))
+
+
 # The same results as DuckDB SQL over a view ``purchases``; the tests compare the two.
 _WS = r"[ \t\n\x0B\f\r]"
 _PRICE_TEXT = f"regexp_replace(replace(price, ',', ''), '^{_WS}+|{_WS}+$', '', 'g')"
@@ -280,3 +343,38 @@ GROUP BY transaction_date, product, price, payment_type, buyer_name, city, state
          account_created, last_login, latitude, longitude
 HAVING count(*) >= 2
 """
+
+PRICE_SUMMARY_BY_LEVEL_SQL = f"""
+SELECT coalesce(nullif(concat_ws(',', CASE grouping(country) WHEN 0 THEN 'country' END,
+                                 CASE grouping(payment_type) WHEN 0 THEN 'payment_type' END,
+                                 CASE grouping(month) WHEN 0 THEN 'month' END), ''), 'all') AS level,
+       country, payment_type, month, count(*)::BIGINT AS n_sales, sum(p)::BIGINT AS total_price, sum(p) / count(*) AS avg_price
+FROM (SELECT country, payment_type, date_trunc('month', {SALE_DATE_SQL})::DATE AS month, {PRICE_SQL} AS p FROM purchases) s
+WHERE p IS NOT NULL
+GROUP BY CUBE (country, payment_type, month)
+"""
+
+_JOINED_SQL = SALE_DATE_SQL.replace("transaction_date", "account_created")
+
+REVENUE_BY_SIGNUP_COHORT_SQL = f"""
+SELECT date_trunc('month', joined)::DATE AS cohort_month,
+       date_diff('month', date_trunc('month', joined), date_trunc('month', sold))::INTEGER AS months_since_signup,
+       count(*)::BIGINT AS n_sales, sum(p)::BIGINT AS revenue
+FROM (SELECT {SALE_DATE_SQL} AS sold, {_JOINED_SQL} AS joined, {PRICE_SQL} AS p FROM purchases) s
+WHERE sold IS NOT NULL AND joined IS NOT NULL AND p IS NOT NULL
+GROUP BY ALL
+"""
+
+UNUSUAL_SALES_DAYS_SQL = f"""
+WITH d AS (SELECT country, sold, sum(p)::HUGEINT AS revenue
+           FROM (SELECT country, {SALE_DATE_SQL} AS sold, {PRICE_SQL} AS p FROM purchases) s
+           WHERE country IS NOT NULL AND sold IS NOT NULL AND p IS NOT NULL GROUP BY ALL),
+     c AS (SELECT country, lo, unnest(generate_series(lo, hi, INTERVAL 1 DAY))::DATE AS day
+           FROM (SELECT country, min(sold) AS lo, max(sold) AS hi FROM d GROUP BY country) r),
+     f AS (SELECT c.country, c.day, c.lo, coalesce(d.revenue, 0)::HUGEINT AS revenue
+           FROM c LEFT JOIN d ON d.country = c.country AND d.sold = c.day),
+     w AS (SELECT f.*, sum(revenue) OVER b AS s, sum(revenue * revenue) OVER b AS q
+           FROM f WINDOW b AS (PARTITION BY country ORDER BY day ROWS BETWEEN 28 PRECEDING AND 1 PRECEDING))
+SELECT country, day AS sale_date, revenue::BIGINT AS revenue, s / 28 AS usual_revenue, sqrt((28 * q - s * s)::DOUBLE) / 28 AS spread
+FROM w WHERE day >= lo + INTERVAL 28 DAY AND (28 * revenue - s) * (28 * revenue - s) > 9 * (28 * q - s * s)
+"""

@@ -26,7 +26,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 BUCKET = "_seq_bucket"
@@ -111,3 +111,40 @@ def run_starts(df: DataFrame, keys: Sequence[str], time_col: str, tie_cols: Sequ
     start = F.greatest("_seq_inside", F.when(F.col("_seq_first_starts"), F.col("_seq_first")),
                        "_seq_carry")
     return joined.select(*[F.col(c) for c in df.columns], start.alias(start_col))
+
+
+def with_next(df: DataFrame, keys: Sequence[str], time_col: str, tie_cols: Sequence[str], mark: Column,
+              carry: Sequence[str], bucket_width: int, name: str = "next") -> DataFrame:
+    """Add the struct ``name``: time, ties and ``carry`` of the first marked row at or after each row.
+
+    Rows are ordered by ``(time_col, *tie_cols)`` within ``keys``; ``name`` is NULL where no marked row
+    follows.  Each bucket is read backwards, and the first mark of every bucket is handed to
+    the buckets before it.
+    """
+    keys, order = list(keys), [time_col, *tie_cols]
+    marked = _bucketed(df, time_col, bucket_width).withColumn("_seq_mark", F.when(mark, F.struct(*order, *carry)))
+    backwards = Window.partitionBy(*keys, BUCKET).orderBy(*[F.desc(c) for c in order])
+    x = marked.withColumn("_seq_inside", F.last("_seq_mark", ignorenulls=True).over(
+        backwards.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    later = Window.partitionBy(*keys).orderBy(F.desc(BUCKET)).rowsBetween(Window.unboundedPreceding, -1)
+    after = marked.groupBy(*keys, BUCKET).agg(F.min("_seq_mark").alias("_seq_first")) \
+        .select(*keys, BUCKET, F.last("_seq_first", ignorenulls=True).over(later).alias("_seq_after"))
+    return x.join(after, [*keys, BUCKET], "left") \
+        .select(*df.columns, F.coalesce("_seq_inside", "_seq_after").alias(name))
+
+
+def running_total(df: DataFrame, keys: Sequence[str], time_col: str, value: Column, bucket_width: int,
+                  upto: int = 0, name: str = "total") -> DataFrame:
+    """Add ``name``: the sum of ``value`` over all rows of ``keys`` up to each row's time plus ``upto``.
+
+    Rows of equal time count together, so ``upto=-1`` sums over strictly earlier rows.
+    """
+    keys = list(keys)
+    b = _bucketed(df, time_col, bucket_width).withColumn("_seq_value", value)
+    inside = Window.partitionBy(*keys, BUCKET).orderBy(time_col).rangeBetween(Window.unboundedPreceding, upto)
+    x = b.withColumn("_seq_inside", F.sum("_seq_value").over(inside))
+    earlier = Window.partitionBy(*keys).orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
+    before = b.groupBy(*keys, BUCKET).agg(F.sum("_seq_value").alias("_seq_sum")) \
+        .select(*keys, BUCKET, F.sum("_seq_sum").over(earlier).alias("_seq_before"))
+    return x.join(before, [*keys, BUCKET], "left").select(*df.columns, (
+        F.coalesce("_seq_inside", F.lit(0)) + F.coalesce("_seq_before", F.lit(0))).alias(name))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tessera.operators import auth, graph
+from tessera.operators import accounts, auth, graph
 from tessera.sources.tables import read_auth_log
 
 
@@ -90,3 +90,19 @@ def ip_login_components(spark: SparkSession, folder: str) -> DataFrame:
 
 def session_summary_by_ip(spark: SparkSession, folder: str) -> DataFrame:
     return auth.session_summary_by_ip(read_auth_log(spark, folder))
+
+
+def logins_after_failures(spark: SparkSession, folder: str) -> DataFrame:
+    return accounts.logins_after_failures(read_auth_log(spark, folder))
+
+
+def new_address_logins(spark: SparkSession, folder: str) -> DataFrame:
+    return accounts.new_address_logins(read_auth_log(spark, folder))
+
+
+def account_takeovers(spark: SparkSession, folder: str) -> DataFrame:
+    return accounts.account_takeovers(read_auth_log(spark, folder))
+
+
+def password_spraying(spark: SparkSession, folder: str) -> DataFrame:
+    return accounts.password_spraying(read_auth_log(spark, folder))

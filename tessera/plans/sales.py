@@ -70,3 +70,15 @@ def duplicate_sales(spark: SparkSession, folder: str) -> DataFrame:
 
 def product_revenue_by_month(spark: SparkSession, folder: str) -> DataFrame:
     return sales.product_revenue_by_month(read_purchases(spark, folder))
+
+
+def price_summary_by_level(spark: SparkSession, folder: str) -> DataFrame:
+    return sales.price_summary_by_level(read_purchases(spark, folder))
+
+
+def revenue_by_signup_cohort(spark: SparkSession, folder: str) -> DataFrame:
+    return sales.revenue_by_signup_cohort(read_purchases(spark, folder))
+
+
+def unusual_sales_days(spark: SparkSession, folder: str) -> DataFrame:
+    return sales.unusual_sales_days(read_purchases(spark, folder))

@@ -9,6 +9,7 @@ import os
 import duckdb
 import pytest
 
+from tessera.operators import accounts as account_ops
 from tessera.operators import auth as auth_ops
 from tessera.operators import reports as report_ops
 from tessera.operators import sales as sales_ops
@@ -18,7 +19,7 @@ from tessera.plans import auth, corpus, reports, sales, staff
 
 TABLES = ("purchases", "auth_log", "staff", "departments", "corpus_files")
 PLANS = (corpus, sales, auth, staff, reports)
-SQL_MODULES = (text_ops, sales_ops, auth_ops, staff_ops, report_ops)
+SQL_MODULES = (text_ops, sales_ops, auth_ops, account_ops, staff_ops, report_ops)
 
 
 def _cases():
