@@ -134,6 +134,29 @@ def duplicate_documents(corpus_files: DataFrame, name_col: str = "file_name",
         F.col("doc_ids")[0].alias("first_doc_id"), "doc_ids", "n_docs")
 
 
+def trending_terms(corpus_files: DataFrame, days: int = 7, k: int = 10) -> DataFrame:
+    """The ``k`` terms of each day whose share of its documents rose most against the ``days`` before.
+
+    ``(day, rank, term, share, share_before)``.  Days without documents, or with none before, give no rows.
+    Documents are counted per day and term first, so a word has at most one row a day in
+    its window.  On one day all shares have the same denominators, so whole numbers decide the order.
+    """
+    dated = corpus_files.select(F.datediff(F.to_date("added_at"), F.lit("1970-01-01").cast("date")).alias("date"), "body")
+    before = lambda *keys: Window.partitionBy(*keys).orderBy("date").rangeBetween(-days, -1)
+    # One row per day.
+    totals = dated.groupBy("date").agg(F.count(F.lit(1)).alias("n_all")) \
+        .withColumn("all_before", F.sum("n_all").over(before())).where(F.col("all_before") > 0)
+    counts = dated.select("date", F.explode(F.array_distinct(tokens("body"))).alias("term")) \
+        .groupBy("date", "term").agg(F.count(F.lit(1)).alias("n")) \
+        .withColumn("n_before", F.coalesce(F.sum("n").over(before("term")), F.lit(0)))
+    risen = counts.join(totals, "date").withColumn(
+        "rise", F.col("n") * F.col("all_before") - F.col("n_before") * F.col("n_all")).where(F.col("rise") > 0)
+    order = Window.partitionBy("date").orderBy(F.desc("rise"), "term")
+    return risen.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select(
+        F.date_add(F.lit("1970-01-01").cast("date"), F.col("date")).alias("day"), "rank", "term",
+        (F.col("n") / F.col("n_all")).alias("share"), (F.col("n_before") / F.col("all_before")).alias("share_before"))
+
+
 # The same results as DuckDB SQL over a view ``corpus_files``; the tests compare the two.
 CORPUS_TOKENS_SQL = r"""
 SELECT file_name AS doc_id,
@@ -199,3 +222,18 @@ WHERE body IS NOT NULL AND body <> ''
 GROUP BY body
 HAVING count(*) >= 2
 """
+
+TRENDING_TERMS_SQL = r"""
+WITH d AS (SELECT CAST(added_at AS DATE) AS day, list_distinct(
+             regexp_extract_all(coalesce(body, ''), '[^ \t\n\r\f]+')) AS toks FROM corpus_files),
+     a AS (SELECT day, count(*) AS n_all FROM d GROUP BY day),
+     t AS (SELECT day, term, count(*) AS n FROM (SELECT day, unnest(toks) AS term FROM d) u GROUP BY day, term),
+     b AS (SELECT x.day, any_value(x.n_all) AS n_all, sum(y.n_all) AS all_before
+           FROM a x JOIN a y ON y.day BETWEEN x.day - 7 AND x.day - 1 GROUP BY x.day),
+     p AS (SELECT x.day, x.term, any_value(x.n) AS n, coalesce(sum(y.n), 0) AS n_before
+           FROM t x LEFT JOIN t y ON y.term = x.term AND y.day BETWEEN x.day - 7 AND x.day - 1 GROUP BY x.day, x.term)
+SELECT day, rank, term, n / n_all AS share, n_before / all_before AS share_before FROM (
+  SELECT *, row_number() OVER (PARTITION BY day ORDER BY n * all_before - n_before * n_all DESC, term)::INTEGER AS rank
+  FROM p JOIN b USING (day) WHERE n * all_before > n_before * n_all) r
+WHERE rank <= 10
+"""

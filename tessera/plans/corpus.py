@@ -8,9 +8,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tessera.operators import similarity, sketches, text
+from tessera.operators import search, similarity, sketches, text
+from tessera.session import new_work_dir
 from tessera.sources.tables import read_corpus_files
 
+#: Searches of several kinds: common words, signs, words that differ in case, another script.
+EXAMPLE_SEARCHES = ("the and of", "C# e-mail", "ka KA", "и не")
+
 
 def _docs(spark: SparkSession, folder: str) -> DataFrame:
     return text.corpus_documents(read_corpus_files(spark, folder))
@@ -71,3 +75,14 @@ def document_similarity_topk(spark: SparkSession, folder: str) -> DataFrame:
 
 def document_clusters(spark: SparkSession, folder: str) -> DataFrame:
     return similarity.document_clusters(tf_idf(spark, folder))
+
+
+def trending_terms(spark: SparkSession, folder: str) -> DataFrame:
+    return text.trending_terms(read_corpus_files(spark, folder))
+
+
+def search_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Index the corpus below the checkpoint folder and run the example searches."""
+    index = new_work_dir(spark, "term-index")
+    search.write_index(_docs(spark, folder), index)
+    return search.search(spark, index, EXAMPLE_SEARCHES)
