@@ -48,16 +48,21 @@ def read_text_corpus(spark: SparkSession, folder: str, glob: str = "*") -> DataF
 
 
 def read_delimited(spark: SparkSession, path: str, columns: Sequence[str],
-                   header: bool = False, sep: str = ",") -> DataFrame:
+                   header: bool = False, sep: str = ",", multi_line: bool = True) -> DataFrame:
     """Comma-separated rows read by position into text columns named ``columns``.
 
-    Quoted fields may hold the separator (``"13,000"``).  Values keep their
-    surrounding spaces.  Missing trailing fields are NULL; extra fields are
-    ignored.  With ``header=True`` the
-    first line is skipped, never used for names.
+    Quoted fields may hold the separator (``"13,000"``), line breaks, and quotes written twice.
+    Values keep their surrounding spaces, and empty fields are NULL.  Missing trailing fields are
+    NULL; extra fields are ignored.  If a file's lines end in CR LF, quoted ones read as LF.  A byte-order mark at the start of a file is skipped.  With
+    ``header=True`` the first line is skipped, never used for names.
+
+    One task reads each file from end to end, since only that tells which line breaks are quoted.
+    Pass ``multi_line=False`` for large files without quoted line breaks: many tasks then share a file.
     """
     schema = T.StructType([T.StructField(c, T.StringType()) for c in columns])
-    return (spark.read.schema(schema).option("header", header).option("sep", sep)
-            .option("mode", "PERMISSIVE").option("encoding", "UTF-8")
+    rows = (spark.read.schema(schema).option("header", header).option("sep", sep)
+            .option("mode", "PERMISSIVE").option("encoding", "UTF-8").option("multiLine", multi_line)
+            .option("quote", '"').option("escape", '"')
             .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
             .csv(path))
+    return rows.withColumns({columns[0]: F.regexp_replace(columns[0], "^\ufeff", "")})

@@ -54,13 +54,13 @@ def test_approximate_logins_are_exact_for_few_and_close_for_many(spark):
 def test_jobs_read_quoted_line_breaks_and_headerless_lists(spark, scratch):
     with open(os.path.join(scratch, "corpus_files.csv"), "w") as out:
         out.write('file_name,added_at,body\na.txt,2025-01-01,"one two\none ""quoted"""\nb.txt,2025-01-01,two\n')
-    jobs.run_job(spark, "word_count", scratch, os.path.join(scratch, "counts"), "csv")
+    jobs.run_job(spark, "word_count", scratch, os.path.join(scratch, "counts"), jobs.Format("csv"))
     assert [r.value for r in spark.read.text(os.path.join(scratch, "counts")).collect()] == [
         '"quoted"\t1', "one\t2", "two\t2"]
     with open(os.path.join(scratch, "departments.csv"), "w", encoding="utf-8-sig") as out:
         out.write("d1,One,12\nd2,Two,\n")
     with open(os.path.join(scratch, "staff.csv"), "w") as out:
         out.write("1,ann,ann@example.org,Ann,d1\n2,bo,,Bo,d1\n")
-    jobs.run_job(spark, "department_roster", scratch, os.path.join(scratch, "roster"), "list")
+    jobs.run_job(spark, "department_roster", scratch, os.path.join(scratch, "roster"), jobs.Format("list"))
     lines = [r.value for r in spark.read.text(os.path.join(scratch, "roster")).collect()]
     assert len(lines) == 1 and "One" in lines[0] and "Ann" in lines[0] and "Bo" in lines[0]

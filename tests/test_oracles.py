@@ -11,16 +11,17 @@ import pytest
 
 from tessera.operators import accounts as account_ops
 from tessera.operators import auth as auth_ops
+from tessera.operators import quality as quality_ops
 from tessera.operators import reports as report_ops
 from tessera.operators import sales as sales_ops
 from tessera.operators import search as search_ops
 from tessera.operators import staff as staff_ops
 from tessera.operators import text as text_ops
-from tessera.plans import auth, corpus, reports, sales, staff
+from tessera.plans import auth, corpus, inputs, reports, sales, staff
 
 TABLES = ("purchases", "auth_log", "staff", "departments", "corpus_files")
-PLANS = (corpus, sales, auth, staff, reports)
-SQL_MODULES = (text_ops, search_ops, sales_ops, auth_ops, account_ops, staff_ops, report_ops)
+PLANS = (inputs, corpus, sales, auth, staff, reports)
+SQL_MODULES = (quality_ops, text_ops, search_ops, sales_ops, auth_ops, account_ops, staff_ops, report_ops)
 
 
 def _cases():

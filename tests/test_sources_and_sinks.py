@@ -1,10 +1,12 @@
 """File sources and the report sink, with round trips through real files."""
 
+import csv
 import os
 
 from pyspark.sql import functions as F
 
 from tessera.operators import text
+from tessera.plans import jobs
 from tessera.sinks.report import number_lines, write_report
 from tessera.sources.files import read_delimited, read_lines, read_text_corpus
 
@@ -61,3 +63,20 @@ def test_command_line_jobs(spark, data_dir, scratch):
     run_job(spark, "sales_rejects", folder, table)
     run_job(spark, "sales_rejects", folder, table)
     assert spark.read.parquet(table).columns == ["line_id", "reason", "raw_price"]
+
+
+def test_quoted_text_reads_back_unchanged(spark, scratch):
+    # Made-up fields with everything that quoting protects.
+    fields = ['a,b', 'say "hi"', "two\nlines\r\nthree", "  padded ", '"', "plain", "back\\slash", "end\\"]
+    with open(os.path.join(scratch, "list.csv"), "w", encoding="utf-8-sig", newline="") as out:
+        csv.writer(out, lineterminator="\n").writerows([[f"k{i}", f, ""] for i, f in enumerate(fields)])
+    rows = read_delimited(spark, os.path.join(scratch, "list.csv"), ["key", "value", "none"]).collect()
+    assert [tuple(r) for r in rows] == [(f"k{i}", f, None) for i, f in enumerate(fields)]
+
+
+def test_list_jobs_keep_quoted_text(spark, scratch):
+    with open(os.path.join(scratch, "corpus_files.csv"), "w", newline="") as out:
+        csv.writer(out).writerow(["a.txt", "2025-01-01", 'one two\nthree "four" one'])
+    jobs.run_job(spark, "word_count", scratch, os.path.join(scratch, "counts"), jobs.Format("list"))
+    assert [r.value for r in spark.read.text(os.path.join(scratch, "counts")).collect()] == [
+        '"four"\t1', "one\t2", "three\t1", "two\t1"]
