@@ -23,6 +23,9 @@ RECOMMENDED_CONF = {
     # Target post-shuffle partition size; AQE merges smaller ones and splits skew.
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
     "spark.sql.files.maxPartitionBytes": "128m",
+    # Streams remember every event id; this store keeps them on disk, not in executor memory.
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 

@@ -19,32 +19,24 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path).withColumnRenamed("value", "text")
 
 
-def _list_files(spark: SparkSession, folder: str, glob: str) -> list[str]:
-    """Base names of the files in ``folder`` matching ``glob`` (metadata only)."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    pattern = jvm.org.apache.hadoop.fs.Path(f"{folder.rstrip('/')}/{glob}")
-    fs = pattern.getFileSystem(conf)
-    statuses = fs.globStatus(pattern) or []
-    return [s.getPath().getName() for s in statuses if s.isFile()]
+def _empty_files(spark: SparkSession, folder: str, glob: str) -> list[str]:
+    """Base names of the zero-byte files in ``folder`` that match ``glob`` (metadata only)."""
+    sc = spark.sparkContext
+    pattern = sc._jvm.org.apache.hadoop.fs.Path(f"{folder.rstrip('/')}/{glob}")
+    found = pattern.getFileSystem(sc._jsc.hadoopConfiguration()).globStatus(pattern) or []
+    return [f.getPath().getName() for f in found if f.isFile() and not f.getLen()]
 
 
 def read_text_corpus(spark: SparkSession, folder: str, glob: str = "*") -> DataFrame:
     """One ``(doc_id, text)`` row per file of ``folder``; ``doc_id`` is the base name.
 
-    Text scans return no row for a zero-byte file, so the file listing (the
-    same metadata listing Spark does to plan the scan) supplies the names and
-    empty files get ``''``.  File names in ``_metadata`` are URL-encoded; they
-    are decoded (with ``+`` kept literal) before matching.
+    Files are read whole by the tasks.  Spark's scans have no row for an empty file, so only the
+    names of those are listed here and added with an empty text.
     """
-    names = spark.createDataFrame([(n,) for n in _list_files(spark, folder, glob)],
-                                  "doc_id string")
-    bodies = (spark.read.text(folder, wholetext=True, pathGlobFilter=glob)
-              .select(F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"),
-                                             F.lit("%2B"))).alias("doc_id"),
-                      F.col("value").alias("text")))
-    return names.join(bodies, "doc_id", "left") \
-        .select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    files = spark.read.format("binaryFile").option("pathGlobFilter", glob).load(folder)
+    texts = files.select(F.substring_index("path", "/", -1).alias("doc_id"), F.col("content").cast("string").alias("text"))
+    empty = spark.createDataFrame([(name, "") for name in _empty_files(spark, folder, glob)], "doc_id string, text string")
+    return texts.unionAll(empty)
 
 
 def read_delimited(spark: SparkSession, path: str, columns: Sequence[str],
