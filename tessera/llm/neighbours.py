@@ -93,11 +93,11 @@ def _closest(queries: pd.DataFrame, rows: pd.DataFrame, k: int) -> pd.DataFrame:
     for start in range(0, len(a), 256):
         near = a[start:start + 256] @ b.T
         near[query_ids[start:start + 256, None] == ids] = -np.inf
-        # Products of equal vectors may differ in the last bits here, so some more are
-        # taken and measured again one by one.
-        picked = np.argpartition(-near, min(3 * k, near.shape[1]) - 1, axis=1)[:, :3 * k]
-        for i, chosen in enumerate(picked):
-            chosen = chosen[near[i, chosen] > -np.inf]
+        # Products of equal vectors may differ in the last bits here, so all that come as near
+        # as the k-th within rounding are measured again one by one.
+        least = np.partition(near, -min(k, near.shape[1]), axis=1)[:, -min(k, near.shape[1])]
+        for i in range(len(near)):
+            chosen = np.flatnonzero((near[i] >= least[i] - 1e-12) & (near[i] > -np.inf))
             score = (b[chosen] * a[start + i]).sum(1)
             best = np.lexsort((ids[chosen], -score))[:k]
             found.append((np.full(len(best), query_ids[start + i]), ids[chosen][best], score[best]))
@@ -109,7 +109,7 @@ RESULT = "query_id long, vec_id long, score double"
 
 def _best(found: DataFrame, k: int) -> DataFrame:
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return found.dropDuplicates(["query_id", "vec_id"]).withColumn("rank", F.row_number().over(order)) \
+    return found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score")).withColumn("rank", F.row_number().over(order)) \
         .where(F.col("rank") <= k)
 
 
@@ -128,7 +128,7 @@ def nearest(embeddings: DataFrame, is_query, k: int = 5, recall: float = 0.97, t
 
     ``is_query`` is a condition on ``vec_id``.  A query's own id is no candidate.  Rows
     without an id or a direction take no part; rows that share an id
-    count once per different vector.  With fewer than ``k`` candidates all are returned.
+    count once, by the nearest of their vectors.  With fewer than ``k`` candidates all are returned.
     ``recall`` is the share of true neighbours the search is set to find.
     """
     # Of many equal vectors only the first k, and a query among them, can be results.
@@ -139,11 +139,13 @@ def nearest(embeddings: DataFrame, is_query, k: int = 5, recall: float = 0.97, t
     rows = materialize(rows.withColumn("copy", F.row_number().over(copies)).where(F.col("copy") <= k + 1)
                        .drop("copy"), "neighbours-candidates")
     order = F.xxhash64("vec_id")
-    sample = rows.orderBy(order, "vec_id").limit(sample_rows).toPandas()
-    if len(sample) < 2:
+    n = rows.count()
+    # The hash decides where a row lies, so no task sends more than its share of the sample.
+    share = F.pmod(order, F.lit(1 << 30)) < min(1.0, sample_rows / max(n, 1)) * (1 << 30)
+    sample = rows.where(share).toPandas().sort_values("vec_id")
+    if n < 2:
         return rows.select(F.col("vec_id").alias("query_id"), F.lit(1).alias("rank"), "vec_id",
                            F.lit(0.0).alias("score")).limit(0)
-    n = rows.count()
     forest = Forest(unit(sample["embedding"]), trees, max(8, leaf_rows * len(sample) // n))
 
     audited = queries.orderBy(order, "vec_id").limit(audit_queries).toPandas()

@@ -38,6 +38,24 @@ def test_nearest_neighbours(frame, vectors):
     assert len(found) == len(range(0, len(vectors), 20)) and hits >= 0.9 * 5 * len(found)
 
 
+def test_ties_go_to_smaller_ids(spark):
+    # Sixty different vectors at the same angle to the query, with ids in no order.
+    chance = np.random.default_rng(6)
+    ids = chance.permutation(np.arange(1, 61))
+    ring = [[3.0, *(4.0 * (j == i % 30) * (1 if i < 30 else -1) for j in range(30))] for i in range(60)]
+    rows = [(0, [1.0] + [0.0] * 30)] + [(int(i), v) for i, v in zip(ids, ring)]
+    frame = spark.createDataFrame(rows, "vec_id long, embedding array<double>").repartition(3)
+    found = neighbours.nearest(frame, F.col("vec_id") == 0).collect()
+    assert sorted((r["rank"], r.vec_id) for r in found) == [(i, i) for i in range(1, 6)]
+
+
+def test_rows_that_share_an_id_count_by_their_nearest_vector(spark):
+    rows = [(0, [1.0, 0.0]), (1, [0.0, 1.0]), (1, [1.0, 0.1]), (2, [1.0, 0.5]), (2, [1.0, 0.5])]
+    frame = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    found = sorted(neighbours.nearest(frame, F.col("vec_id") == 0).collect(), key=lambda r: r["rank"])
+    assert [r.vec_id for r in found] == [1, 2] and found[0].score > 0.99
+
+
 def test_near_duplicates(frame, vectors):
     unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
     linked = unit @ unit.T >= 0.95
