@@ -9,8 +9,8 @@ the whole page, and the blocks that are more likely content than not are the tex
 
 The weights are counts over labelled pages: pages that mark their main part with
 ``<article>`` or ``<main>``.  What HTML itself says about its elements, and what
-common class names mean, enters as counts seen in advance, so the model also reads
-pages whose parts the labelled ones lack.
+common class names mean, enters as a few hundred counts seen in advance.  So the model also reads
+pages whose parts the labelled ones lack, and enough labelled pages overrule it.
 """
 
 from __future__ import annotations
@@ -32,6 +32,10 @@ summary table tbody td tfoot th thead tr ul""".split())
 #: Elements whose text is never shown as text.
 SILENT = frozenset("""head script style template noscript title svg math iframe object canvas select
 textarea button datalist""".split())
+#: Elements that a page's head may hold; any other ends a head that was left open.
+HEAD_PARTS = frozenset("head base link meta title style script noscript template".split())
+#: A class that starts with one of these tells what a part has or lacks, not what it is.
+ABOUT_OTHERS = frozenset("has with without no not".split())
 #: An element that may stay open until one of these begins.
 CLOSED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}, "td": {"td", "th", "tr"},
              "th": {"td", "th", "tr"}, "p": BLOCKS}
@@ -41,12 +45,14 @@ banner promo sidebar comment comments respond reply replies cookie cookies conse
 popup modal newsletter subscribe signup share social related recommended breadcrumb breadcrumbs pagination
 navigation contentinfo complementary search login widget disclaimer toolbar""".split())
 SEEN_BEFORE = 400.0
-SMOOTHING = 20.0
-#: How much a node's looks can say, in nats: what its name declares, and all else.
-DECLARED, HINTED = 15.0, 0.6
+SMOOTHING = 5.0
+#: The most that a name can say, in nats, and that each other look can over a whole page.
+NAMED, HINTED = 6.0, 0.3
 
-#: The page as a whole says nothing about its parts.
-UNDER_ROOT = ((0.5, 0.5), (0.5, 0.5))
+#: A name that says so many nats decides without the part around it.
+TELLING = 1.0
+#: What a parent says that says nothing, such as the page as a whole.
+NEUTRAL = ((0.5, 0.5), (0.5, 0.5))
 
 
 class Node:
@@ -57,6 +63,16 @@ class Node:
         self.text, self.linked = "", 0
 
 
+def names(attrs: list[tuple[str, str | None]]) -> set[str]:
+    """The words of an element's class, id and role."""
+    found = set()
+    for name in " ".join(value for key, value in attrs if key in ("class", "id", "role") and value).split():
+        words = re.findall("[a-z]+", re.sub("([a-z])([A-Z])", r"\1 \2", name).lower())
+        if words and words[0] not in ABOUT_OTHERS:
+            found.update(words)
+    return found
+
+
 class Page(HTMLParser):
     """The nodes of a page in document order, parents first; text blocks are leaves."""
 
@@ -81,6 +97,8 @@ class Page(HTMLParser):
         self.parts, self.linked = [], 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if self.silent == ["head"] and tag not in HEAD_PARTS:
+            self.silent = []
         if tag in SILENT:
             self.silent.append(tag)
         elif tag == "body":
@@ -93,13 +111,14 @@ class Page(HTMLParser):
             self.parts.append(" ")
         if tag not in BLOCKS or tag in ("html", "body"):
             return
-        if tag == "header" and any(self.nodes[i].tag in ("article", "main") for i in self.open):
-            tag = "headline"  # an article's own header holds its title
+        words = names(attrs)
+        if any(self.nodes[i].tag in ("article", "main") for i in self.open):
+            # An article's own header holds its title.
+            tag = "headline" if tag == "header" else tag
+            words = {"headline" if word == "header" else word for word in words}
         self.end_block()
         while tag in CLOSED_BY.get(self.nodes[self.open[-1]].tag, ()):
             self.open.pop()
-        words = {w for name, value in attrs if name in ("class", "id", "role") and value
-                 for w in re.findall(r"[a-z]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", value).lower())}
         self.nodes.append(Node(tag, self.open[-1], [f"tag:{tag}", *(f"word:{w}" for w in sorted(words))], words))
         if tag != "hr":
             self.open.append(len(self.nodes) - 1)
@@ -121,6 +140,8 @@ class Page(HTMLParser):
                 break
 
     def handle_data(self, data: str) -> None:
+        if self.silent == ["head"] and data.strip():
+            self.silent = []
         if not self.silent:
             self.parts.append(data)
             self.linked += self.links * len(data)
@@ -147,28 +168,51 @@ class ContentModel:
         for word in CONTENT_WORDS | OTHER_WORDS:
             for look in (f"tag:{word}", f"word:{word}"):
                 counts[look, int(word in CONTENT_WORDS)] += SEEN_BEFORE
-        for parent, child, n in ((0, 0, 60.0), (0, 1, 12.0), (1, 1, 60.0), (1, 0, 6.0)):
-            counts[f"under:{parent}", child] += n
+        for kind, seen in (("part", ((60.0, 12.0), (6.0, 60.0))), ("text", ((60.0, 0.0), (0.0, 60.0)))):
+            for parent, numbers in enumerate(seen):
+                for child, n in enumerate(numbers):
+                    counts[f"{kind}-under:{parent}", child] += n
         self.speaks: dict[str, float] = {}
         totals = [sum(n for (look, kind), n in counts.items() if kind == k and look.startswith("size:"))
                   + SEEN_BEFORE for k in (0, 1)]
-        for look in {look for look, _ in counts if not look.startswith("under:")}:
+        for look in {look for look, _ in counts if "-under:" not in look}:
             no, yes = ((counts[look, k] + SMOOTHING) / (totals[k] + SMOOTHING) for k in (0, 1))
-            limit = DECLARED if look.split(":")[-1] in CONTENT_WORDS | OTHER_WORDS else HINTED
-            odds = math.log(yes / no)
-            self.speaks[look] = math.copysign(limit, odds) if limit == DECLARED else max(-limit, min(limit, odds))
-        # How often a child is of either kind under a parent of either kind.  A share
-        # of at least 0.05 is kept for exceptions, so that marked parts stand out.
-        shares = [counts[f"under:{k}", 1] / (counts[f"under:{k}", 0] + counts[f"under:{k}", 1]) for k in (0, 1)]
-        self.edge = [(1 - p, p) for p in (min(0.95, max(0.05, p)) for p in shares)]
+            limit = NAMED if self.is_name(look) else HINTED
+            self.speaks[look] = max(-limit, min(limit, math.log(yes / no)))
+        # How often a part or a text is of either kind under a parent of either kind.  A share
+        # is kept for exceptions, so that marked parts stand out.
+        self.edges = {}
+        for kind, least in (("part", 0.05), ("text", 0.01)):
+            seen = [[counts[f"{kind}-under:{k}", c] for c in (0, 1)] for k in (0, 1)]
+            shares = [min(1 - least, max(least, yes / (no + yes))) for no, yes in seen]
+            self.edges[kind] = [(1 - p, p) for p in shares]
+
+    @staticmethod
+    def is_name(look: str) -> bool:
+        """Whether a look is a class name, or an element that says what it is for."""
+        kind, value = look.split(":")
+        return kind == "word" or kind == "tag" and value in CONTENT_WORDS | OTHER_WORDS
+
+    def potentials(self, nodes: list[Node]) -> tuple[list[float], list]:
+        """Every node's own log odds of being content, and its table of odds given its parent.
+
+        Hints are shared out over the page, so that many comments together do not outweigh their name.
+        A part whose name says what it is stands for itself: an advert in an article makes
+        neither the advert text nor the article an advert.
+        """
+        odds, edges = [], []
+        for node in nodes:
+            named = sum(self.speaks.get(look, 0.0) for look in node.looks if self.is_name(look))
+            hints = sum(self.speaks.get(look, 0.0) for look in node.looks if not self.is_name(look))
+            odds.append(named + hints / len(nodes))
+            edges.append(NEUTRAL if not node.parent or abs(named) >= TELLING
+                         else self.edges["text" if node.tag == "#text" else "part"])
+        return odds, edges
 
     def marginals(self, nodes: list[Node]) -> list[float]:
         """Every node's probability of being content, by one pass up and one down the tree."""
-        own = []
-        for node in nodes:
-            odds = math.exp(sum(self.speaks.get(look, 0.0) for look in node.looks))
-            own.append((1 / (1 + odds), odds / (1 + odds)))
-        edge = [self.edge if node.parent else UNDER_ROOT for node in nodes]
+        odds, edge = self.potentials(nodes)
+        own = [(1 / (1 + math.exp(x)), 1 / (1 + math.exp(-x))) for x in odds]
         up = [(0.5, 0.5)] * len(nodes)
         for i in range(len(nodes) - 1, 0, -1):
             no, yes = own[i]
@@ -190,14 +234,14 @@ class ContentModel:
 
 
 def train(pages: DataFrame, sample_rows: int = 2_000) -> ContentModel:
-    """Count looks and parent-child pairs over at most ``sample_rows`` labelled pages.
+    """Count looks and parent-child pairs over about ``sample_rows`` pages, those of them that are labelled.
 
-    The pages are chosen by a hash of their html.  Without a labelled page the
-    model knows only what HTML and common class names say.
+    The pages are chosen by a hash of their html and counted where they lie; only counts move.
+    Without a labelled page the model knows only what HTML and common class names say.
     """
-    chosen = pages.where(F.lower("html").rlike("<(article|main)[\\s>]")) \
-        .select("html", F.xxhash64("html").alias("order")).orderBy("order").limit(sample_rows) \
-        .repartition(32, "order").select("html")
+    share = min(1.0, sample_rows / max(1, pages.count())) * (1 << 30)
+    chosen = pages.where((F.pmod(F.xxhash64("html"), F.lit(1 << 30)) < share)
+                         & F.lower("html").rlike("<(article|main)[\\s>]")).select("html")
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts: Counter = Counter()
@@ -208,8 +252,9 @@ def train(pages: DataFrame, sample_rows: int = 2_000) -> ContentModel:
                     continue
                 for node, label in zip(nodes, labels):
                     counts.update((look, int(label)) for look in node.looks)
-                    if node.parent >= 0:
-                        counts[f"under:{int(labels[node.parent])}", int(label)] += 1
+                    if node.parent > 0:
+                        kind = "text" if node.tag == "#text" else "part"
+                        counts[f"{kind}-under:{int(labels[node.parent])}", int(label)] += 1
         if counts:
             looks, kinds = zip(*counts)
             yield pa.RecordBatch.from_arrays([pa.array(looks), pa.array(kinds, pa.int32()),
