@@ -267,6 +267,6 @@ def remove_repeats(docs: DataFrame, window: int) -> DataFrame:
     keyed = docs.withColumn("__text", F.coalesce("text", F.lit(""))) \
         .withColumn("__key", F.xxhash64("doc_id", "__text"))
     repeats = find_repeats(keyed.select(F.col("__key").alias("key"), F.col("__text").alias("text")), window)
-    return keyed.join(repeats.withColumnRenamed("key", "__key"), "__key", "left") \
-        .withColumn("deduplicated", _without(F.col("__text"), F.col("repeats"), window)) \
+    return keyed.join(repeats.withColumnsRenamed({"key": "__key", "repeats": "__repeats"}), "__key", "left") \
+        .withColumn("deduplicated", _without(F.col("__text"), F.col("__repeats"), window)) \
         .select(*[f"`{c}`" for c in docs.columns], "deduplicated")
