@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tessera.operators import search, similarity, sketches, text
+from tessera.operators import phrases, search, similarity, sketches, text
 from tessera.session import new_work_dir
 from tessera.sources.tables import read_corpus_files
 
@@ -77,6 +77,10 @@ def document_clusters(spark: SparkSession, folder: str) -> DataFrame:
     return similarity.document_clusters(tf_idf(spark, folder))
 
 
+def frequent_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    return phrases.frequent_phrases(_docs(spark, folder))
+
+
 def trending_terms(spark: SparkSession, folder: str) -> DataFrame:
     return text.trending_terms(read_corpus_files(spark, folder))
 
