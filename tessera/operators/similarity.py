@@ -5,18 +5,13 @@ product or a length) and scale every document to unit length, so cosine
 similarity is a plain dot product.
 
 Top-k neighbours (:func:`similar_documents`)
-    Exact all-pairs similarity is quadratic by nature.  Instead of joining the
-    vectors on ``term`` -- which would emit every pair of documents sharing a
-    common word as rows and pile them into one task -- documents are hashed
-    into ``B`` blocks and every block pair ``(i, j)`` with ``i <= j`` is one
-    group of ``applyInPandas``.  A task multiplies its two sparse blocks with
-    numpy: terms factorized locally, frequent terms through a dense matrix
-    product, the rest accumulated exactly with ``bincount`` in chunks of
-    bounded size and emits only each document's best ``k`` partners
-    in the other block.  Memory per task is bounded by the block size, output
-    by ``k`` rows per document and block pair, and a final window keeps the
-    best ``k`` per document.  ``B`` follows from the document count and the
-    block size, so the work spreads over ``B (B + 1) / 2`` tasks.
+    Exact all-pairs similarity is quadratic by nature, but only in time.
+    Documents are dealt into blocks by a hash of their id, and a block is one row, so
+    a task multiplies whole blocks with numpy.  Terms are known by a 64-bit hash
+    there.  The blocks are written once and joined with themselves without a key: a task reads
+    two groups of blocks and multiplies every pair, so no vector is copied
+    into a shuffle.  Only candidates for a document's best ``k`` leave a task, and a
+    final window keeps the best.
 
 Clusters (:func:`document_clusters`)
     Spherical k-means written as joins and aggregates: documents join the
@@ -29,9 +24,11 @@ Clusters (:func:`document_clusters`)
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -39,6 +36,11 @@ from tessera.session import materialize
 
 MIN_SIMILARITY = 1e-12
 TIE_DECIMALS = 9
+#: Most non-zero scores of an average block, so that long documents make smaller blocks.
+BLOCK_SCORES = 500_000
+#: Terms in more than one of so many documents of a block are multiplied as dense columns.
+DENSE_SHARE = 12
+DENSE_COLUMNS = 1024
 
 
 def unit_vectors(scores: DataFrame) -> DataFrame:
@@ -49,107 +51,132 @@ def unit_vectors(scores: DataFrame) -> DataFrame:
         "doc_id", "term", (F.col("tf_idf") / F.col("len")).alias("w"))
 
 
-def _block_pair_top_k(k: int, pair_budget: int, dense_pairs: int = 256,
-                      max_dense_terms: int = 4096):
-    def top_k(pdf: pd.DataFrame) -> pd.DataFrame:
-        empty = pd.DataFrame({"doc_id": pd.Series(dtype=object),
-                              "other_doc_id": pd.Series(dtype=object),
-                              "similarity": pd.Series(dtype="float64")})
-        lo, hi = int(pdf["bi"].iloc[0]), int(pdf["bj"].iloc[0])
-        left = pdf[pdf["block"] == lo]
-        right = left if lo == hi else pdf[pdf["block"] == hi]
-        if left.empty or right.empty:
-            return empty
-        ldocs, lidx = np.unique(left["doc_id"].to_numpy(dtype=object), return_inverse=True)
-        rdocs, ridx = np.unique(right["doc_id"].to_numpy(dtype=object), return_inverse=True)
-        na, nb = len(ldocs), len(rdocs)
-        vocab, codes = np.unique(np.concatenate([left["term"].to_numpy(dtype=object),
-                                                 right["term"].to_numpy(dtype=object)]),
-                                 return_inverse=True)
-        lt, rt = codes[:len(left)], codes[len(left):]
-        lw, rw = left["w"].to_numpy(), right["w"].to_numpy()
-        # Frequent terms: a dense matrix product (BLAS) over their columns.
-        counts_l = np.bincount(lt, minlength=len(vocab))
-        counts_r = np.bincount(rt, minlength=len(vocab))
-        dense = np.nonzero(counts_l * counts_r >= dense_pairs)[0][:max_dense_terms]
-        column = np.full(len(vocab), -1)
-        column[dense] = np.arange(len(dense))
-        matrix = np.zeros((na, nb))
-        if len(dense):
-            lmask, rmask = column[lt] >= 0, column[rt] >= 0
-            a = np.zeros((na, len(dense)))
-            a[lidx[lmask], column[lt[lmask]]] = lw[lmask]
-            bmat = np.zeros((nb, len(dense)))
-            bmat[ridx[rmask], column[rt[rmask]]] = rw[rmask]
-            matrix += a @ bmat.T
-            lt, lidx_s, lw = lt[~lmask], lidx[~lmask], lw[~lmask]
-            rt, ridx_s, rw = rt[~rmask], ridx[~rmask], rw[~rmask]
-        else:
-            lidx_s, ridx_s = lidx, ridx
-        # Remaining terms: exact sparse product, right entries grouped by term.
-        order = np.argsort(rt, kind="stable")
-        rt_sorted, rdoc_sorted, rw_sorted = rt[order], ridx_s[order], rw[order]
-        starts = np.searchsorted(rt_sorted, np.arange(len(vocab)), side="left")
-        ends = np.searchsorted(rt_sorted, np.arange(len(vocab)), side="right")
-        fan = (ends - starts)[lt]
-        sims = np.zeros(na * nb)
-        entry_order = np.argsort(lt, kind="stable")
-        pos = 0
-        while pos < len(entry_order):
-            # Take left entries until their pair count reaches the budget.
-            cum = np.cumsum(fan[entry_order[pos:]])
-            stop = pos + max(1, int(np.searchsorted(cum, pair_budget, side="right")))
-            chunk = entry_order[pos:stop]
-            counts = fan[chunk]
-            if counts.sum() > 0:
-                reps = np.repeat(np.arange(len(chunk)), counts)
-                offsets = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
-                ridx_flat = np.repeat(starts[lt[chunk]], counts) + offsets
-                flat = lidx_s[chunk][reps] * nb + rdoc_sorted[ridx_flat]
-                sims += np.bincount(flat, weights=lw[chunk][reps] * rw_sorted[ridx_flat],
-                                    minlength=na * nb)
-            pos = stop
-        matrix += sims.reshape(na, nb)
-        rows = []
-        for a_docs, b_docs, m in ((ldocs, rdocs, matrix),) + \
-                (((rdocs, ldocs, matrix.T),) if lo != hi else ()):
-            for a in range(len(a_docs)):
-                s = m[a]
-                cand = np.nonzero(s > MIN_SIMILARITY)[0]
-                cand = cand[b_docs[cand] != a_docs[a]]
-                if len(cand) == 0:
-                    continue
-                keyed = sorted(cand, key=lambda c: (-round(float(s[c]), TIE_DECIMALS), b_docs[c]))
-                for c in keyed[:k]:
-                    rows.append((a_docs[a], b_docs[c], min(1.0, float(s[c]))))
-        if not rows:
-            return empty
-        return pd.DataFrame(rows, columns=["doc_id", "other_doc_id", "similarity"])
+def document_vectors(scores: DataFrame) -> DataFrame:
+    """``(doc_id, terms, weights)``: a document's non-zero scores, divided by their length as a vector."""
+    nonzero = scores.where((F.col("tf_idf") != 0) & F.col("doc_id").isNotNull())
+    docs = nonzero.groupBy("doc_id").agg(
+        F.collect_list(F.struct(F.xxhash64("term").alias("term"), "tf_idf")).alias("scores"),
+        F.sqrt(F.sum(F.col("tf_idf") ** 2)).alias("len"))
+    return docs.select("doc_id", F.col("scores.term").alias("terms"),
+                       F.transform("scores.tf_idf", lambda score: score / F.col("len")).alias("weights"))
+
+
+def _in_blocks(vectors: DataFrame, block_size: int) -> DataFrame:
+    """``(block, docs)``: about ``block_size`` documents a row, sorted by id."""
+    size = vectors.agg(F.count("*").alias("docs"), F.sum(F.size("terms")).alias("scores")).first()
+    blocks = max(1, math.ceil(size.docs / block_size), math.ceil((size.scores or 0) / BLOCK_SCORES))
+    block = F.pmod(F.xxhash64("doc_id"), F.lit(blocks)).cast("int").alias("block")
+    return materialize(vectors.groupBy(block).agg(
+        F.sort_array(F.collect_list(F.struct("doc_id", "terms", "weights"))).alias("docs")), "similarity-blocks")
+
+
+class _Block:
+    """The documents of a block: their ids, and the scores as (document, term, weight) arrays."""
+
+    def __init__(self, docs: pa.StructArray) -> None:
+        self.ids = docs.field("doc_id")
+        self.size = len(docs)
+        self.docs = np.repeat(np.arange(self.size), pc.list_value_length(docs.field("terms")).to_numpy())
+        self.terms = docs.field("terms").flatten().to_numpy()
+        self.weights = docs.field("weights").flatten().to_numpy()
+
+
+class _Lookup:
+    """A block whose scores can be found by term."""
+
+    def __init__(self, block: _Block) -> None:
+        self.block = block
+        order = np.argsort(block.terms, kind="stable")
+        self.docs, self.weights = block.docs[order], block.weights[order]
+        self.terms, self.starts, self.held = np.unique(block.terms[order], return_index=True, return_counts=True)
+        self.dense = self.held * DENSE_SHARE > block.size
+        self.column = np.where(self.dense, np.cumsum(self.dense) - 1, -1)
+
+    def products(self, other: _Block, most: int) -> np.ndarray:
+        """Dot products of all documents with those of ``other``, ``most`` single products at a time."""
+        place = np.minimum(np.searchsorted(self.terms, other.terms), len(self.terms) - 1)
+        shared = self.terms[place] == other.terms
+        place, docs, weights = place[shared], other.docs[shared], other.weights[shared]
+        sums = np.zeros((self.block.size, other.size))
+        own_column, column = np.repeat(self.column, self.held), self.column[place]
+        for first in range(0, int(self.dense.sum()), DENSE_COLUMNS):
+            sides = []
+            for size, at, columns, values in ((self.block.size, self.docs, own_column, self.weights),
+                                              (other.size, docs, column, weights)):
+                side = np.zeros((size, DENSE_COLUMNS if first else min(DENSE_COLUMNS, int(self.dense.sum()))))
+                here = (columns >= first) & (columns < first + DENSE_COLUMNS)
+                side[at[here], columns[here] - first] = values[here]
+                sides.append(side)
+            sums += sides[0] @ sides[1].T
+        rare = column < 0
+        place, docs, weights = place[rare], docs[rare], weights[rare]
+        done = np.concatenate([[0], np.cumsum(self.held[place])])
+        start = 0
+        while start < len(place):
+            stop = max(start + 1, int(np.searchsorted(done, done[start] + most, side="right")) - 1)
+            held = self.held[place[start:stop]]
+            own = np.arange(done[stop] - done[start]) + np.repeat(
+                self.starts[place[start:stop]] - done[start:stop] + done[start], held)
+            cells = self.docs[own] * other.size + np.repeat(docs[start:stop], held)
+            sums += np.bincount(cells, self.weights[own] * np.repeat(weights[start:stop], held),
+                                minlength=sums.size).reshape(sums.shape)
+            start = stop
+        return sums
+
+
+def _best(sums: np.ndarray, k: int, floor: np.ndarray | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Rows and columns of each row's ``k`` largest values, ties by column, and each row's new ``floor``.
+
+    A row's floor is a value that ``k`` others are known to reach; smaller ones are left out.
+    """
+    if floor is None:
+        floor = np.partition(sums, -k, axis=1)[:, -k] if sums.shape[1] > k else np.zeros(len(sums))
+    tie = 2 * 10.0 ** -TIE_DECIMALS
+    rows, columns = np.nonzero(sums > np.maximum(floor - tie, MIN_SIMILARITY)[:, None])
+    values = sums[rows, columns]
+    order = np.lexsort((columns, -np.round(values, TIE_DECIMALS), rows))
+    rows, columns, values = rows[order], columns[order], values[order]
+    rank = np.arange(len(rows)) - np.searchsorted(rows, rows)
+    last = rank == k - 1
+    floor = floor.copy()
+    floor[rows[last]] = np.maximum(floor[rows[last]], values[last])
+    return rows[rank < k], columns[rank < k], floor
+
+
+def _block_pair_top_k(k: int, pair_budget: int):
+    def top_k(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        floors: dict[int, np.ndarray] = {}
+        number, lookup = None, None
+        for batch in batches:
+            for i in range(batch.num_rows):
+                one, two = batch.column("one")[i].as_py(), batch.column("two")[i].as_py()
+                if one != number:
+                    number, lookup = one, _Lookup(_Block(batch.column("docs")[i].values))
+                own, other = lookup.block, _Block(batch.column("others")[i].values)
+                sums = lookup.products(other, pair_budget)
+                if one == two:
+                    np.fill_diagonal(sums, 0)
+                sides = [(one, own, other, sums)] + ([(two, other, own, sums.T)] if one != two else [])
+                for block, docs, others, values in sides:
+                    rows, columns, floors[block] = _best(values, k, floors.get(block))
+                    yield pa.RecordBatch.from_arrays(
+                        [docs.ids.take(pa.array(rows)), others.ids.take(pa.array(columns)),
+                         pa.array(np.minimum(values[rows, columns], 1.0))], ["doc_id", "other_doc_id", "similarity"])
     return top_k
 
 
-def similar_documents(scores: DataFrame, k: int = 5, block_size: int = 256,
-                      pair_budget: int = 4_000_000) -> DataFrame:
+def similar_documents(scores: DataFrame, k: int = 5, block_size: int = 2048,
+                      pair_budget: int = 2_000_000) -> DataFrame:
     """For each document, its ``k`` most similar other documents.
 
     ``(doc_id, rank, other_doc_id, similarity)``; ranks break ties (within
     1e-9) by ``other_doc_id``.  Documents whose vector is all zero get no rows.
     """
-    # Written once: the block count needs the number of documents, and the
-    # block pass then reads the same vectors instead of recomputing them.
-    vectors = materialize(unit_vectors(scores), "similarity-vectors")
-    n_docs = vectors.select("doc_id").distinct().count()
-    blocks = max(1, math.ceil(n_docs / block_size))
-    b = F.pmod(F.xxhash64("doc_id"), F.lit(blocks)).cast("int")
-    tagged = vectors.withColumn("block", b)
-    # Each document meets every block once: pairs (block, j) for j >= block, (i, block) for i < block.
-    pair = F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("other")
-    spread = tagged.select("*", pair).select(
-        "doc_id", "term", "w", "block",
-        F.least("block", "other").alias("bi"), F.greatest("block", "other").alias("bj"))
-    partial = spread.groupBy("bi", "bj").applyInPandas(
-        _block_pair_top_k(k, pair_budget),
-        "doc_id string, other_doc_id string, similarity double")
+    blocks = _in_blocks(materialize(document_vectors(scores), "similarity-vectors"), block_size)
+    pairs = blocks.select(F.col("block").alias("one"), "docs").crossJoin(
+        blocks.select(F.col("block").alias("two"), F.col("docs").alias("others"))).where("one <= two")
+    partial = pairs.mapInArrow(_block_pair_top_k(k, pair_budget),
+                               "doc_id string, other_doc_id string, similarity double")
     w = Window.partitionBy("doc_id").orderBy(
         F.desc(F.round("similarity", TIE_DECIMALS)), F.asc("other_doc_id"))
     ranked = partial.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)

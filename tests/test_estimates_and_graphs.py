@@ -115,6 +115,14 @@ def test_similarity_matches_dense_product(spark, folder):
     assert got == sorted(want)
 
 
+def test_comparing_all_documents_shuffles_no_vectors(spark):
+    scores = spark.createDataFrame([(f"d{i}", f"t{(i * j) % 7}", 1.0) for i in range(40) for j in (1, 2, 3)],
+                                   "doc_id string, term string, tf_idf double").distinct()
+    plan = similarity.similar_documents(scores, 5, block_size=8)._jdf.queryExecution().sparkPlan().toString()
+    ranking, comparing = plan.split("MapInArrow")
+    assert "Exchange" not in comparing and "Generate" not in comparing and "NestedLoopJoin" in comparing
+
+
 def test_clusters_cover_non_zero_documents(spark, folder):
     scores = corpus.tf_idf(spark, folder)
     clusters = corpus.document_clusters(spark, folder).collect()
