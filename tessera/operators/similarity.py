@@ -2,23 +2,23 @@
 
 Both start from TF-IDF rows, drop zero scores (they add nothing to a dot
 product or a length) and scale every document to unit length, so cosine
-similarity is a plain dot product.
+similarity is a plain dot product.  Documents are dealt into blocks by a hash
+of their id, and a block is one row, so a task multiplies whole blocks with numpy.
+Terms are known by a 64-bit hash there.
 
 Top-k neighbours (:func:`similar_documents`)
-    Exact all-pairs similarity is quadratic by nature, but only in time.
-    Documents are dealt into blocks by a hash of their id, and a block is one row, so
-    a task multiplies whole blocks with numpy.  Terms are known by a 64-bit hash
-    there.  The blocks are written once and joined with themselves without a key: a task reads
+    Exact all-pairs similarity is quadratic by nature, but only in time.  The
+    blocks are written once and joined with themselves without a key: a task reads
     two groups of blocks and multiplies every pair, so no vector is copied
     into a shuffle.  Only candidates for a document's best ``k`` leave a task, and a
     final window keeps the best.
 
 Clusters (:func:`document_clusters`)
-    Spherical k-means written as joins and aggregates: documents join the
-    centroids on ``term`` to get their dot products, take the nearest centroid
-    with an ordinary ``min`` aggregate, and the new centroids are the
-    normalized sums of their members' vectors.  Assignments and centroids are
-    written every round as tables below the shared checkpoint folder.
+    Spherical k-means.  Every round is one pass over the blocks, which brings each
+    document to its nearest centroid and adds up the vectors of each cluster;
+    what a task holds of the centroids is one weight per cluster and term.
+    Assignments and sums are written every round as a table below the shared
+    checkpoint folder.
 """
 
 from __future__ import annotations
@@ -36,6 +36,7 @@ from tessera.session import materialize
 
 MIN_SIMILARITY = 1e-12
 TIE_DECIMALS = 9
+BLOCK_DOCS = 2048
 #: Most non-zero scores of an average block, so that long documents make smaller blocks.
 BLOCK_SCORES = 500_000
 #: Terms in more than one of so many documents of a block are multiplied as dense columns.
@@ -43,14 +44,6 @@ DENSE_SHARE = 12
 DENSE_COLUMNS = 1024
 
 
-def unit_vectors(scores: DataFrame) -> DataFrame:
-    """``(doc_id, term, w)``: non-zero scores divided by their document's length."""
-    nonzero = scores.where(F.col("tf_idf") != 0).select("doc_id", "term", "tf_idf")
-    lengths = nonzero.groupBy("doc_id").agg(F.sqrt(F.sum(F.col("tf_idf") ** 2)).alias("len"))
-    return nonzero.join(lengths, "doc_id").select(
-        "doc_id", "term", (F.col("tf_idf") / F.col("len")).alias("w"))
-
-
 def document_vectors(scores: DataFrame) -> DataFrame:
     """``(doc_id, terms, weights)``: a document's non-zero scores, divided by their length as a vector."""
     nonzero = scores.where((F.col("tf_idf") != 0) & F.col("doc_id").isNotNull())
@@ -165,7 +158,7 @@ def _block_pair_top_k(k: int, pair_budget: int):
     return top_k
 
 
-def similar_documents(scores: DataFrame, k: int = 5, block_size: int = 2048,
+def similar_documents(scores: DataFrame, k: int = 5, block_size: int = BLOCK_DOCS,
                       pair_budget: int = 2_000_000) -> DataFrame:
     """For each document, its ``k`` most similar other documents.
 
@@ -183,35 +176,77 @@ def similar_documents(scores: DataFrame, k: int = 5, block_size: int = 2048,
     return ranked.select("doc_id", "rank", "other_doc_id", "similarity")
 
 
-def _spread_seeds(vectors: DataFrame, docs: DataFrame, k: int) -> list[str]:
-    """Farthest-first seeds: each next seed is the document least similar to all chosen.
+def _centroids(values: pa.StructArray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """The terms of all centroids, sorted, and a row of ``k`` weights for each; every centroid has length 1."""
+    clusters, terms, weights = (values.field(name).to_numpy(zero_copy_only=False) for name in ("cluster", "term", "value"))
+    lengths = np.sqrt(np.bincount(clusters, weights ** 2, minlength=k))
+    known, place = np.unique(terms, return_inverse=True)
+    table = np.zeros((len(known), k))
+    table[place, clusters] = weights / lengths[clusters]
+    return known, table
+
+
+def _nearest_centroid(k: int, with_sums: bool):
+    """Bring documents to their nearest centroid and, ``with_sums``, add up each cluster's vectors.
+
+    A document gives ``(doc_id, cluster, NULL, similarity)``, a sum ``(NULL, cluster, term, weight)``.
+    """
+    def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = table = None
+        for batch in batches:
+            for i in range(batch.num_rows):
+                if known is None:
+                    known, table = _centroids(batch.column("centroids")[i].values, k)
+                block = _Block(batch.column("docs")[i].values)
+                terms, code = np.unique(block.terms, return_inverse=True)
+                place = np.minimum(np.searchsorted(known, terms), len(known) - 1)
+                weights = np.where((known[place] == terms)[:, None], table[place], 0.0)
+                dots = np.stack([np.bincount(block.docs, block.weights * weights[code, c], minlength=block.size)
+                                 for c in range(k)], axis=1)
+                nearest = dots.argmax(axis=1)
+                yield pa.RecordBatch.from_arrays(
+                    [block.ids, pa.array(nearest, pa.int32()), pa.nulls(block.size, pa.int64()), pa.array(dots.max(axis=1))],
+                    ["doc_id", "cluster", "term", "value"])
+                if with_sums:
+                    sums = np.bincount(code * k + nearest[block.docs], block.weights, minlength=len(terms) * k)
+                    cells = np.nonzero(sums)[0]
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.nulls(len(cells), pa.string()), pa.array(cells % k, pa.int32()), pa.array(terms[cells // k]),
+                         pa.array(sums[cells])], ["doc_id", "cluster", "term", "value"])
+    return assign
+
+
+def _assign(blocks: DataFrame, centroids: DataFrame, k: int, with_sums: bool) -> tuple[DataFrame, DataFrame]:
+    """``(doc_id, cluster, similarity)`` of every document, and the new ``centroids (cluster, term, value)``."""
+    model = centroids.agg(F.collect_list(F.struct("cluster", "term", "value")).alias("centroids"))
+    found = blocks.select("docs").crossJoin(F.broadcast(model)).mapInArrow(
+        _nearest_centroid(k, with_sums), "doc_id string, cluster int, term long, value double")
+    done = materialize(found.groupBy("doc_id", "cluster", "term").agg(F.sum("value").alias("value")), "cluster-round")
+    return (done.where("doc_id IS NOT NULL").select("doc_id", "cluster", F.col("value").alias("similarity")),
+            done.where("doc_id IS NULL").select("cluster", "term", "value"))
 
-    Deterministic (ties by id hash, then id).  Each round joins the vectors
-    with one seed's vector -- one document, so bounded -- and keeps every
-    document's largest similarity to the seeds so far; only the ``k`` chosen
-    ids reach the driver.
+
+def _spread_seeds(vectors: DataFrame, blocks: DataFrame, k: int) -> DataFrame:
+    """Farthest-first seeds as centroids: each next seed is the document least similar to all chosen.
+
+    Deterministic (ties by id hash, then id).  Only the ``k`` chosen ids reach the driver.
     """
-    first = docs.orderBy("h", "doc_id").select("doc_id").limit(1).collect()
-    if not first:
-        return []
-    seeds = [first[0].doc_id]
-    closest = None
-    for _ in range(k - 1):
-        seed = vectors.where(F.col("doc_id") == seeds[-1]).select("term", F.col("w").alias("sw"))
-        dots = vectors.join(seed, "term").groupBy("doc_id") \
-            .agg(F.sum(F.col("w") * F.col("sw")).alias("s"))
-        sims = docs.join(dots, "doc_id", "left") \
-            .select("doc_id", "h", F.coalesce("s", F.lit(0.0)).alias("s"))
-        if closest is not None:
-            sims = closest.join(sims.select("doc_id", F.col("s").alias("s_new")), "doc_id") \
-                .select("doc_id", "h", F.greatest("s", "s_new").alias("s"))
-        closest = materialize(sims, "cluster-seeding")
-        nxt = closest.where(~F.col("doc_id").isin(seeds)).orderBy("s", "h", "doc_id") \
-            .select("doc_id").limit(1).collect()
-        if not nxt:
+    order = [F.xxhash64("doc_id"), F.col("doc_id")]
+    seeds = [row.doc_id for row in vectors.select("doc_id").orderBy(*order).limit(1).collect()]
+
+    def centroids() -> DataFrame:
+        number = F.array_position(F.lit(seeds), F.col("doc_id")).cast("int") - 1
+        return vectors.where(F.col("doc_id").isin(seeds)).select(
+            number.alias("cluster"), F.explode(F.arrays_zip("terms", "weights")).alias("at")) \
+            .select("cluster", F.col("at.terms").alias("term"), F.col("at.weights").alias("value"))
+
+    while seeds and len(seeds) < k:
+        closest, _ = _assign(blocks, centroids(), k, with_sums=False)
+        farthest = closest.where(~F.col("doc_id").isin(seeds)).orderBy("similarity", *order).limit(1).collect()
+        if not farthest:
             break
-        seeds.append(nxt[0].doc_id)
-    return seeds
+        seeds.append(farthest[0].doc_id)
+    return centroids() if seeds else vectors.sparkSession.createDataFrame([], "cluster int, term long, value double")
 
 
 def document_clusters(scores: DataFrame, k: int = 8, max_rounds: int = 20) -> DataFrame:
@@ -221,36 +256,15 @@ def document_clusters(scores: DataFrame, k: int = 8, max_rounds: int = 20) -> Da
     hash, so runs are repeatable.  Rounds stop when no document changes
     cluster.
     """
-    vectors = materialize(unit_vectors(scores), "cluster-vectors")
-    docs = vectors.select("doc_id").distinct().withColumn("h", F.xxhash64("doc_id"))
-    seed_ids = _spread_seeds(vectors, docs, k)
-    seeds = vectors.sparkSession.createDataFrame(
-        [(d, i) for i, d in enumerate(seed_ids)], "doc_id string, cluster int")
-    centroids = materialize(vectors.join(seeds, "doc_id").select("cluster", "term", "w"),
-                            "cluster-centroids")
-    docs = vectors.select("doc_id").distinct()
+    vectors = materialize(document_vectors(scores), "cluster-vectors")
+    blocks = _in_blocks(vectors, BLOCK_DOCS)
+    centroids = _spread_seeds(vectors, blocks, k)
     assigned = None
     for _ in range(max_rounds):
-        dots = vectors.join(centroids.withColumnRenamed("w", "cw"), "term") \
-            .groupBy("doc_id", "cluster").agg(F.sum(F.col("w") * F.col("cw")).alias("sim"))
-        best = dots.groupBy("doc_id").agg(
-            F.min(F.struct((-F.col("sim")).alias("neg"), F.col("cluster").alias("c")))
-            .alias("best"))
-        current = docs.join(best, "doc_id", "left").select(
-            "doc_id", F.coalesce(F.col("best.c"), F.lit(0)).alias("cluster"),
-            F.coalesce(-F.col("best.neg"), F.lit(0.0)).alias("similarity"))
-        current = materialize(current, "cluster-assignments")
-        if assigned is not None:
-            moved = current.join(assigned.withColumnRenamed("cluster", "old")
-                                 .select("doc_id", "old"), "doc_id") \
-                .where(F.col("cluster") != F.col("old")).limit(1).count()
-            if moved == 0:
-                assigned = current
-                break
+        current, centroids = _assign(blocks, centroids, k, with_sums=True)
+        settled = assigned is not None and current.join(
+            assigned.select("doc_id", F.col("cluster").alias("old")), "doc_id").where("cluster <> old").isEmpty()
         assigned = current
-        sums = vectors.join(assigned.select("doc_id", "cluster"), "doc_id") \
-            .groupBy("cluster", "term").agg(F.sum("w").alias("w"))
-        norms = sums.groupBy("cluster").agg(F.sqrt(F.sum(F.col("w") ** 2)).alias("len"))
-        centroids = materialize(sums.join(norms, "cluster").select(
-            "cluster", "term", (F.col("w") / F.col("len")).alias("w")), "cluster-centroids")
+        if settled:
+            break
     return assigned

@@ -132,6 +132,28 @@ def test_clusters_cover_non_zero_documents(spark, folder):
     assert all(-1e-9 <= r.similarity <= 1 + 1e-9 for r in clusters)
 
 
+def test_a_clustering_round_moves_sums_not_vectors(spark, folder, monkeypatch):
+    plans, write = [], similarity.materialize
+
+    def note(df, purpose):
+        if purpose == "cluster-round":
+            plans.append(df._jdf.queryExecution().sparkPlan().toString())
+        return write(df, purpose)
+
+    monkeypatch.setattr(similarity, "materialize", note)
+    scores = corpus.tf_idf(spark, folder)
+    got = {r.doc_id: (r.cluster, r.similarity) for r in similarity.document_clusters(scores, 3, max_rounds=1).collect()}
+    assert len(plans) == 3  # two more seeds and one round
+    for plan in plans:
+        assert "NestedLoopJoin" in plan and "HashJoin" not in plan and "SortMergeJoin" not in plan
+    # Every document is where its best seed is: the seeds are the documents that equal one.
+    pdf = scores.where("tf_idf <> 0").toPandas().pivot(index="doc_id", columns="term", values="tf_idf").fillna(0.0)
+    unit = pdf / np.linalg.norm(pdf, axis=1)[:, None]
+    seeds = {c: next(d for d, (own, s) in sorted(got.items()) if own == c and s > 1 - 1e-9) for c in range(3)}
+    sims = unit.to_numpy() @ unit.loc[[seeds[c] for c in range(3)]].to_numpy().T
+    assert all(abs(got[d][1] - s.max()) < 1e-9 and s[got[d][0]] > s.max() - 1e-9 for d, s in zip(unit.index, sims))
+
+
 def test_long_chain_is_one_component(spark):
     # Names rise from both ends towards the middle, so the smallest label has the
     # longest way to go and every step on it looks like a local minimum.
