@@ -6,9 +6,11 @@ that shares its documents with an address time and again identifies it as well,
 in a text without the address.  The corpus tells which words do.  The information that a term reveals about an identifier is
 their pointwise mutual information; as a share of all the information that naming
 the identifier would give, it is compared with two thresholds.  Above the lower one
-a term is generalised, above the upper one it is removed, wherever it occurs.  Only words that are
-written as names, point to the identifier more often than not, and do so too often for chance
-are rated: long texts share many ordinary words with any identifier.
+a term is generalised, above the upper one it is removed, wherever it occurs.  Every word is
+rated, however it is written.  Long texts share many ordinary words with any identifier, so
+a word counts only if it does so too often for chance, given how long those texts are.
+Templates and edited copies repeat their words beside an address, too.  So a word must also
+occur between different words, unless it is written as a name and seldom found elsewhere.
 
 Everything is built-in Spark expressions.  Searches run over whole texts.  What is
 counted is hashes of words, alone and together with the identifiers of their
@@ -40,8 +42,6 @@ SPAN = "struct<start: int, end: int, value: string>"
 CONTEXT_CHARS = 60
 PART = 256
 BLOCK = 4096
-#: How far, in nats, a coincidence must lie beyond what one of all documents may show by chance.
-CERTAIN = 5.0
 
 
 def _quoted(pattern: str) -> str:
@@ -118,51 +118,82 @@ def find_identifiers(docs: DataFrame) -> DataFrame:
     return matched.withColumns({kind: F.expr(f"filter({kind}, x -> {_valid(kind)})") for kind in PATTERNS})
 
 
-def words_of(text: str, names: bool = False) -> Column:
-    """Hashes of the distinct words outside e-mail addresses, of two letters or more.
+def _words(text: str) -> str:
+    """SQL for the words of ``text`` outside e-mail addresses, in order."""
+    outside = f"CASE WHEN {text} LIKE '%@%' THEN regexp_replace({text}, {_quoted(PATTERNS['email'])}, ' ') ELSE {text} END"
+    return f"filter(split({outside}, {_quoted(NO_WORD)}), w -> w != '')"
+
+
+def words_of(text: str) -> Column:
+    """Hashes of the distinct words outside e-mail addresses."""
+    return F.expr(f"array_distinct(transform({_words(text)}, w -> xxhash64(lower(w))))")
 
-    ``names`` takes only words that do not begin with a small letter.
+
+def uses_of(text: str) -> Column:
+    """One use of each of :func:`words_of`: ``(term, small, at, before, after)``.
+
+    ``small`` tells whether the word begins with a small letter wherever it stands, ``at`` is its
+    place among the words, ``before`` and ``after`` are its neighbours' hashes, NULL at the text's ends.
     """
-    outside = f"CASE WHEN {text} LIKE '%@%' THEN regexp_replace({text}, {_quoted(PATTERNS['email'])}, ' ') ELSE {text} END"
-    wanted = r"length(w) > 1" + (r" AND w RLIKE r'^\P{Ll}'" if names else "")
-    return F.expr(f"""array_distinct(transform(
-        filter(split({outside}, {_quoted(NO_WORD)}), w -> {wanted}), w -> xxhash64(lower(w))))""")
+    return F.expr(rf"""element_at(transform(array(transform({_words(text)}, w -> struct(
+        xxhash64(lower(w)) AS term, w RLIKE r'^\p{{Ll}}' AS small))), u -> element_at(transform(array(sort_array(
+            transform(u, (x, i) -> struct(x.term AS term, x.small AS small, i AS at,
+                get(u, i - 1).term AS before, get(u, i + 1).term AS after)))),
+            r -> filter(r, (x, i) -> NOT x.term <=> get(r, i - 1).term)), 1)), 1)""")
 
 
 def disclosing_terms(found: DataFrame, docs: DataFrame, generalise_at: float, remove_at: float,
                      min_contexts: int) -> DataFrame:
     """Terms that reveal an identifier: ``(term, label)``, a word's hash and what takes the word's place.
 
-    ``found`` has the ``words`` of the documents with identifiers and the ``near``
+    ``found`` has the ``uses`` of words in the documents with identifiers and the ``near``
     contexts of these, sorted by identifier.
     """
-    placed = found.select("words", F.explode(F.expr("""transform(near, (x, i) -> struct(
+    placed = found.select("uses", F.size("uses").alias("n_words"), F.explode(F.expr("""transform(near, (x, i) -> struct(
         x.entity AS entity, xxhash64(x.sides.words) AS context,
-        NOT x.entity <=> get(near, i - 1).entity AS first))""")).alias("at")).select("words", "at.*")
-    # Each mention has a context on both sides.
+        NOT x.entity <=> get(near, i - 1).entity AS first))""")).alias("at")).select("uses", "n_words", "at.*")
+    # Each mention has a context on both sides.  What one document shows may always be chance.
     entities = materialize(placed.groupBy("entity").agg(
-        F.count_if("first").alias("with_entity"), F.count("*").alias("mentions"))
-        .where(2 * F.col("mentions") >= min_contexts).drop("mentions"), "personal-data-entities")
+        F.count_if("first").alias("with_entity"), F.count("*").alias("mentions"),
+        F.sum(F.when(F.col("first"), F.col("n_words"))).alias("beside_entity"))
+        .where((2 * F.col("mentions") >= min_contexts) & (F.col("with_entity") > 1)).drop("mentions"), "personal-data-entities")
     together = placed.where("first").join(entities, "entity") \
-        .select("entity", "with_entity", "context", F.explode("words").alias("term"))
-    terms = docs.select(F.explode(words_of("text")).alias("term")).groupBy("term").agg(F.count("*").alias("with_term"))
-    total = docs.count()
-    told = F.log(F.col("both") * F.lit(total) / F.col("with_term") / F.col("with_entity"))
-    # By chance alone, a word's documents all hold the identifier with a probability of exp(-both * told) or so.
-    rated = together.groupBy("entity", "with_entity", "term").agg(F.count("*").alias("both")).join(terms, "term") \
-        .where((2 * F.col("both") >= F.col("with_term")) & (F.col("both") * told >= F.log(F.lit(total + 1)) + CERTAIN)) \
-        .select("entity", "term", (told / F.log(F.lit(total + 1) / F.col("with_entity"))).alias("revealed"))
-    telling = materialize(rated.where(F.col("revealed") >= generalise_at), "personal-data-pairs")
+        .select("entity", "with_entity", "beside_entity", "context", F.explode("uses").alias("use")) \
+        .select("entity", "with_entity", "beside_entity", "context", "use.*")
+    terms = materialize(docs.select(F.explode(words_of("text")).alias("term")).groupBy("term")
+                        .agg(F.count("*").alias("with_term")), "personal-data-vocabulary")
+    total, all_words = docs.count(), terms.agg(F.coalesce(F.sum("with_term"), F.lit(0))).first()[0]
+    both, with_term, with_entity = F.col("both"), F.col("with_term"), F.col("with_entity")
+    revealed = F.log(both * F.lit(total) / with_term / with_entity) / F.log(F.lit(total + 1) / with_entity)
+    # By chance alone, a document with the term holds the identifier with the probability ``share``, and ``both``
+    # or more of them do with one of exp(-surprise) at most.  Of all words beside all identifiers one may get that far.
+    share = F.greatest(F.col("beside_entity") / F.lit(all_words), with_entity / F.lit(total))
+    surprise = both * (F.log(both / with_term) - F.log(share)) + F.when(both == with_term, 0.0).otherwise(
+        (with_term - both) * (F.log(1 - both / with_term) - F.log(1 - share)))
+    telling = materialize(
+        together.groupBy("entity", "with_entity", "beside_entity", "term")
+        .agg(F.count("*").alias("both"), F.count_if(~F.col("small")).alias("named")).where("both > 1")
+        .join(terms, "term").withColumn("revealed", revealed)
+        .where((F.col("revealed") >= generalise_at) & (both / with_term > share)
+               & (surprise >= F.log(F.lit(total + 1)) + F.log("beside_entity")))
+        .select("entity", "term", "revealed", (2 * F.col("named") >= with_term).alias("is_name")), "personal-data-pairs")
     beside = found.select(F.explode("near").alias("near")).select("near.entity", F.explode("near.sides").alias("side")) \
         .select("entity", F.xxhash64("side.words").alias("context"), F.col("side.start").alias("from"),
                 F.length("side.words").alias("size"), F.explode(find_all("side.words", WORD)).alias("word")).where(
         # A word at the edge of the context may be cut.
         f"(word.start > 0 OR from = 0 OR size < {CONTEXT_CHARS}) AND (word.end < size OR size < {CONTEXT_CHARS})"
-    ).select("entity", F.xxhash64(F.lower("word.value")).alias("term"), "context", F.lit(True).alias("beside"))
-    seen = together.select("entity", "term", "context", F.lit(False).alias("beside")).unionByName(beside)
+    ).select("entity", F.xxhash64(F.lower("word.value")).alias("term"), F.lit("beside").alias("seen"), "context")
+    seen = together.select("entity", "term", F.explode(F.expr("""filter(array(
+        struct('name' AS seen, context AS context, NOT small AS holds), struct('before' AS seen, before AS context, true AS holds),
+        struct('after' AS seen, after AS context, true AS holds)), x -> x.holds)""")).alias("at")) \
+        .select("entity", "term", "at.seen", "at.context").unionByName(beside)
     return materialize(
-        seen.join(telling, ["entity", "term"]).select("entity", "term", "revealed", "beside", "context").distinct()
-        .groupBy("entity", "term", "revealed", "beside").count().where(F.col("count") >= min_contexts)
+        seen.join(telling, ["entity", "term"]).select("entity", "term", "revealed", "is_name", "seen", "context").distinct()
+        .groupBy("entity", "term", "revealed", "is_name", "seen").count().where(F.col("count") >= min_contexts)
+        .groupBy("entity", "term", "revealed", "is_name").agg(F.collect_set("seen").alias("seen"))
+        # A name may always have the same neighbours, as its other half.
+        .where("""is_name AND arrays_overlap(seen, array('name', 'beside'))
+            OR array_contains(seen, 'before') AND array_contains(seen, 'after')""")
         .groupBy("term").agg(F.max("revealed").alias("revealed"))
         .select("term", F.when(F.col("revealed") >= remove_at, "").otherwise("[term]").alias("label")),
         "personal-data-terms")
@@ -193,8 +224,10 @@ def find_personal_data(docs: DataFrame, generalise_at: float = 0.6, remove_at: f
     words that reveal an identifier, wherever they occur outside e-mail addresses: its
     ``value`` is what takes the word's place.  A term must have shared a document with
     the identifier, or stood next to it, in ``min_contexts`` different contexts of the
-    identifier, so copies of one text reveal nothing.  A NULL text counts as empty and
-    has no spans; repeated rows stay.  ``text_key`` is a digest of the text.
+    identifier, so copies of one text reveal nothing.  One that is not written as a name, or
+    is found elsewhere more often, must have had as many different words before it and after
+    it.  A NULL text counts as empty and has no spans; repeated rows stay.  ``text_key`` is a
+    digest of the text.
     """
     docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     entities = F.concat(*[F.expr(
@@ -207,10 +240,10 @@ def find_personal_data(docs: DataFrame, generalise_at: float = 0.6, remove_at: f
     found = materialize(
         find_identifiers(docs).withColumn("entities", entities)
         .select("doc_id", text_key("text").alias("text_key"), *PATTERNS, F.when(F.size("entities") > 0, near).alias("near"),
-                F.when(F.size("entities") > 0, words_of("text", names=True)).alias("words")), "personal-data")
+                F.when(F.size("entities") > 0, uses_of("text")).alias("uses")), "personal-data")
     terms = disclosing_terms(found.where("size(near) > 0"), docs, generalise_at, remove_at, min_contexts)
     outside = F.expr("filter(term, t -> NOT exists(email, x -> t.start < x.end AND t.end > x.start))")
-    return found.drop("near", "words").join(find_terms(docs, terms), "text_key", "left") \
+    return found.drop("near", "uses").join(find_terms(docs, terms), "text_key", "left") \
         .withColumn("term", F.coalesce(outside, F.expr(f"CAST(array() AS array<{SPAN}>)")))
 
 

@@ -198,6 +198,25 @@ def test_ordinary_and_template_words_stay_and_short_names_go(spark):
     assert all(rows[i] == hidden(texts[i]) for i in range(13, len(texts)))
 
 
+def test_names_written_small_are_removed(spark):
+    # The person and address are made up for this test.
+    colours = "red green blue black white".split()
+    texts = [f"the {a} zarquon {b} wrote from bob@example.org" for a, b in zip(colours, colours[1:] + colours[:1])]
+    texts += [f"the plain things in room {i} were never wrote from home" for i in range(60)] + ["we met zarquon again"]
+    rows = {r.doc_id: r.text for r in privacy.sanitise(table(spark, texts)).collect()}
+    assert rows[0] == "the red  green wrote from [email]" and rows[65] == "we met  again"
+    assert all(rows[i] == texts[i] for i in range(5, 65))
+
+
+def test_terms_that_reveal_a_part_are_generalised(spark):
+    # The person and address are made up for this test.
+    texts = [f"{w} Zarquon {w} bob@example.org {w}" for w in "red green blue black white grey".split()]
+    texts += [f"Zarquon sells plain things in room {i}" for i in range(9)] + [f"we talked in room {i}" for i in range(285)]
+    rows = {r.doc_id: r.text for r in privacy.sanitise(table(spark, texts)).collect()}
+    assert rows[0] == "red [term] red [email] red" and rows[14] == "[term] sells plain things in room 8"
+    assert all(rows[i] == texts[i] for i in range(15, 300))
+
+
 def test_very_many_identifiers_in_one_text(spark):
     text = " ".join(f"10.{i // 65536}.{i // 256 % 256}.{i % 256}" for i in range(40_000))
     start = time.monotonic()
