@@ -30,8 +30,12 @@ from tessera.llm.bpe import CHUNK, PIECE, WHITE, Memory
 
 STRIPE_BYTES = 64 << 20
 INDEX_ROWS = 1000
+#: Ids after which a task passes on what it has encoded.
+BATCH_IDS = 1 << 20
 REMEMBERED_WORDS = 1_000_000
 WHITE_RUN = re.compile(f"[{WHITE}]{{2}}")
+#: Words of Latin letters are one piece with the space before them.
+LETTERS = re.compile("[A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u00ff]+")
 #: How byte-level vocabularies write bytes: printable ones of Latin-1 as themselves, the
 #: others as the characters from U+0100 on, in order.
 PLAIN = [b for b in range(256) if chr(b).isprintable() and b != 32]
@@ -51,11 +55,13 @@ class Encoder:
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
         tokens = self.tokenizer.model.tokenize
-        pieces = Memory(lambda piece: array("i", [
-            t.id for t in tokens(piece.encode().decode("latin-1").translate(SHOWN))]).tobytes(), REMEMBERED_WORDS)
+        shown = lambda piece: piece.replace(" ", SHOWN[32]) if piece.isascii() and piece.isprintable() else \
+            piece.encode().decode("latin-1").translate(SHOWN)
+        pieces = Memory(lambda piece: array("i", [t.id for t in tokens(shown(piece))]).tobytes(), REMEMBERED_WORDS)
         encode = lambda text: b"".join(map(pieces.__getitem__, PIECE.findall(text)))
         self.chunks = Memory(encode, REMEMBERED_WORDS)
-        self.after_space = Memory(lambda word: encode(" " + word), REMEMBERED_WORDS)
+        self.after_space = Memory(
+            lambda word: (pieces.__getitem__ if LETTERS.fullmatch(word) else encode)(" " + word), REMEMBERED_WORDS)
         special = [re.escape(t.content) for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.special = re.compile("|".join(special) or "(?!)")
 
@@ -89,15 +95,25 @@ def write(docs: DataFrame, path: str, vocabulary: str, end_id: int,
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, before = _encoder(vocabulary), 0
-        for batch in batches:
-            ids = [encoder.ids(text.as_py() or "") + end for text in batch.column(1)]
+
+        def rows(batch: pa.RecordBatch, ids: list[bytes]) -> pa.RecordBatch:
+            nonlocal before
             ends = list(accumulate((len(i) // 4 for i in ids), initial=0))
             flat = pa.array(np.frombuffer(b"".join(ids), np.int32))
-            yield pa.RecordBatch.from_arrays([
-                batch.column(0), batch.column(2), pa.array([before + n for n in ends[:-1]], pa.int64()),
+            starts, before = [before + n for n in ends[:-1]], before + ends[-1]
+            return pa.RecordBatch.from_arrays([
+                batch.column(0), batch.column(2), pa.array(starts, pa.int64()),
                 pa.array(np.diff(ends), pa.int64()), pa.ListArray.from_arrays(pa.array(ends, pa.int32()), flat)],
                 schema=schema)
-            before += ends[-1]
+
+        for batch in batches:
+            ids, first, held = [], 0, 0
+            for n, text in enumerate(batch.column(1), 1):
+                ids.append(encoder.ids(text.as_py() or "") + end)
+                held += len(ids[-1]) // 4
+                if held >= BATCH_IDS or n == batch.num_rows:
+                    yield rows(batch.slice(first, n - first), ids)
+                    ids, first, held = [], n, 0
 
     # Sorting moves texts, not ids: a range sort runs its input twice, once for a sample of the keys.
     order = ["doc_id", "tie"]

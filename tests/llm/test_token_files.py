@@ -5,6 +5,7 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyarrow import orc
 from tokenizers import Tokenizer
@@ -48,6 +49,20 @@ def test_files_hold_every_id_in_document_order(spark, scratch, library):
         at += len(ids)
 
 
+def test_many_ids_leave_a_task_in_parts(spark, scratch, monkeypatch):
+    docs, tasks = spark.createDataFrame([(1, "a")], "doc_id long, text string"), []
+    run = type(docs).mapInArrow
+    monkeypatch.setattr(type(docs), "mapInArrow", lambda self, task, *a: tasks.append(task) or run(self, task, *a))
+    token_files.write(docs, f"{scratch}/ids", VOCABULARY, 0)
+    batch = pa.record_batch([pa.array(range(3000)), pa.array(["a b " * 500] * 3000), pa.array([0] * 3000, pa.int32())],
+                            ["doc_id", "text", "file"])
+    parts = list(tasks[0](iter([batch])))
+    sizes = [n for part in parts for n in part.column(3).to_pylist()]
+    assert max(part.nbytes for part in parts) < 5_000_000 < sum(part.nbytes for part in parts)
+    assert [i for part in parts for i in part.column(0).to_pylist()] == list(range(3000))
+    assert [n for part in parts for n in part.column(2).to_pylist()] == [sum(sizes[:i]) for i in range(3000)]
+
+
 def test_lookups_skip_what_cannot_match(spark, scratch, library):
     path = f"{scratch}/ids"
     docs = spark.range(0, 40_000, 2).selectExpr("id AS doc_id", "concat('document ', id) AS text")
