@@ -30,6 +30,24 @@ def test_words_are_encoded_as_the_tokenizer_does(library):
         assert np.frombuffer(encoder.ids(text), np.int32).tolist() == library(text)[:-1], repr(text)
 
 
+def test_texts_are_encoded_together_as_one_by_one(library):
+    chance, encoder = random.Random(4), token_files.Encoder(VOCABULARY)
+    for size in (0, 1, 2000, 2000):
+        texts = ["".join(chance.choices([*PARTS, token_files.CUT, "²", "\0", "ÿ"], k=chance.randint(0, 12))) for _ in range(size)]
+        found = encoder.encode(pa.array(texts, pa.string())).to_pylist()
+        assert found == [library(text)[:-1] for text in texts]
+
+
+def test_a_piece_is_encoded_once(monkeypatch):
+    encoder, seen = token_files.Encoder(VOCABULARY), []
+    merged = encoder._merged
+    monkeypatch.setattr(encoder, "_merged", lambda pieces: seen.append(pieces.to_pylist()) or merged(pieces))
+    encoder.encode(pa.array(["Some words, some", "more words.\nMore"]))
+    encoder.encode(pa.array(["Other words, words."]))
+    assert len(seen) == 2 and " words" in seen[0] and "Other" in seen[1]
+    assert len(set(seen[0] + seen[1])) == len(seen[0] + seen[1])
+
+
 def test_files_hold_every_id_in_document_order(spark, scratch, library):
     texts = {i: f"text {i} of the  corpus\n" * (i % 40) for i in range(-20, 400)}
     texts |= {7: None, 8: "", 9: "long words " * 30_000}
