op7_embedding_near_dedup: rank only newly reached vectors in the search

Symptom: Grouping near-equal embeddings spent 6034 Python CPU seconds per GB on 51,282 vectors, nearly all of it in the graph search.
Evidence: A profile of single blocks showed half of the search in ranking every vector of the block again at each step, though only a few had been newly reached.
Fix: Each search keeps its best scores and compares only newly reached vectors with them; the bar only rises, so the same vectors are visited. Products and edges are handled in smaller parts.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 1052 -> 350 s, shuffle 0.69 -> 0.69 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.21 GB, longest task 73 -> 8 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 8508 -> 1858 s, shuffle 7.12 -> 7.12 GB, spill 0.00 -> 0.00 GB, read 2.07 -> 2.07 GB, longest task 131 -> 23 s, peak JVM execution memory of a task 212 -> 212 MB; with hot keys, at 0.6 GB of input CPU 1021 -> 409 s, shuffle 0.51 -> 0.51 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 72 -> 15 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -33,6 +33,8 @@ CANDIDATES = 32
 #: An edge is pruned if a kept neighbour is this much closer to its end than the start is.
 SLACK = 1.2
 AUDIT = 32
+#: So many pairs of vectors are multiplied, or lists of edges followed, at a time.
+PAIRS = 20_000
 
 
 def pick_centres(sample: np.ndarray, most: int) -> np.ndarray:
@@ -90,26 +92,44 @@ def search(vectors: np.ndarray, edges: Edges, asked: np.ndarray, starts: np.ndar
            beam: int) -> tuple[np.ndarray, np.ndarray]:
     """Pairs ``(asked, found)`` with a cosine of at least ``least``, by greedy search along edges.
 
-    A search visits the ``beam`` best places it knows and, beyond them, every one in range.
+    A search visits the ``beam`` best places it knows and, beyond them, every one in range.  That
+    bar only rises, so a place below it when it is reached need not be looked at again.
     """
     n, rows = len(vectors), np.arange(len(asked))
-    score = np.full((len(asked), n), -np.inf)
-    done = np.zeros((len(asked), n), bool)
-    score[:, starts] = vectors[asked] @ vectors[starts].T
-    score[rows, asked] = 1.0
-    while True:
-        enough = np.partition(score, n - beam, axis=1)[:, n - beam] if beam < n else np.full(len(asked), -np.inf)
-        who, node = np.nonzero(~done & (score >= np.minimum(enough, least)[:, None]) & (score > -np.inf))
-        if not len(who):
-            who, node = np.nonzero(score >= least)
-            return asked[who], node
-        done[who, node] = True
-        who, node = edges.follow(who, node)
-        new = score[who, node] == -np.inf
-        reached = np.unique(who[new] * n + node[new])
-        for start in range(0, len(reached), 200_000):
-            w, v = np.divmod(reached[start:start + 200_000], n)
-            score[w, v] = np.einsum("ij,ij->i", vectors[asked[w]], vectors[v])
+    known = np.zeros((len(asked), n), bool)
+    best = np.full((len(asked), min(beam, n)), -np.inf)  # the smallest comes first
+    reached = np.zeros_like(known)
+    reached[:, starts] = True
+    reached[rows, asked] = True
+    found = []
+    while reached.any():
+        known |= reached
+        who, node = np.divmod(np.flatnonzero(reached), n)
+        score = np.concatenate([np.einsum("ij,ij->i", vectors[asked[who[part:part + PAIRS]]], vectors[node[part:part + PAIRS]])
+                                for part in range(0, len(who), PAIRS)])
+        score[node == asked[who]] = 1.0
+        best = _keep_best(best, who, score)
+        found.append((who[score >= least], node[score >= least]))
+        visited = score >= np.minimum(best[:, 0], least)[who]
+        who, node = who[visited], node[visited]
+        reached[:] = False
+        for part in range(0, len(who), PAIRS):
+            reached[edges.follow(who[part:part + PAIRS], node[part:part + PAIRS])] = True
+        reached &= ~known
+    who, node = (np.concatenate(side) for side in zip(*found))
+    return asked[who], node
+
+
+def _keep_best(best: np.ndarray, who: np.ndarray, score: np.ndarray) -> np.ndarray:
+    """``best`` with those of the new scores that are among their row's largest; ``who`` is sorted."""
+    better = score > best[who, 0]
+    who, score = who[better], score[better]
+    place = np.arange(len(who)) - np.searchsorted(who, who)
+    both = np.full((len(best), best.shape[1] + place.max(initial=-1) + 1), -np.inf)
+    both[:, :best.shape[1]] = best
+    both[who, best.shape[1] + place] = score
+    both.partition(both.shape[1] - best.shape[1], axis=1)
+    return both[:, -best.shape[1]:]
 
 
 def _edges_of_block(shard: pd.DataFrame) -> pd.DataFrame:

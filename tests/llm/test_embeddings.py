@@ -85,6 +85,32 @@ def test_crowded_vectors_are_compared_in_blocks(spark):
     assert len(sizes) == 5 and max(r["count"] for r in sizes) < 260
 
 
+def test_search_ranks_only_what_it_reaches(monkeypatch):
+    chance = np.random.default_rng(9)
+    vectors = np.repeat(chance.normal(size=(500, 16)), 3, axis=0) + 0.05 * chance.normal(size=(1500, 16))
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    lists = [[int(e) for e in own if e >= 0] for own in near_embeddings.pruned_edges(vectors)]
+    ranked, full = [], np.full
+    monkeypatch.setattr(np, "full", lambda shape, *args: ranked.append(shape) or full(shape, *args))
+    asked, starts, beam = np.arange(0, 1500, 10), np.array([0, 700, 700]), 4
+    found = near_embeddings.search(vectors, near_embeddings.Edges([np.array(own) for own in lists]), asked, starts, 0.95, beam)
+    assert ranked and max(columns for _, columns in ranked) < len(vectors) / 5
+    # The same walk, one vector at a time.
+    want = set()
+    for one in asked:
+        score = {int(node): vectors[one] @ vectors[node] for node in starts} | {int(one): 1.0}
+        done = set()
+        while True:
+            bar = min(0.95, sorted(score.values())[-beam] if len(score) >= beam else -2)
+            ahead = [node for node in score if node not in done and score[node] >= bar]
+            if not ahead:
+                break
+            done |= {*ahead}
+            score |= {node: vectors[one] @ vectors[node] for own in ahead for node in lists[own] if node not in score}
+        want |= {(int(one), node) for node in score if score[node] >= 0.95}
+    assert {*zip(*(side.tolist() for side in found))} == want and len(want) > len(asked)
+
+
 def test_few_and_no_vectors(spark):
     none = spark.createDataFrame([], "vec_id long, embedding array<float>")
     two = spark.createDataFrame([(0, [1.0, 0.0]), (1, [1.0, 1.0])], "vec_id long, embedding array<float>")
