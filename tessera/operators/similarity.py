@@ -45,11 +45,15 @@ DENSE_COLUMNS = 1024
 
 
 def document_vectors(scores: DataFrame) -> DataFrame:
-    """``(doc_id, terms, weights)``: a document's non-zero scores, divided by their length as a vector."""
-    nonzero = scores.where((F.col("tf_idf") != 0) & F.col("doc_id").isNotNull())
-    docs = nonzero.groupBy("doc_id").agg(
-        F.collect_list(F.struct(F.xxhash64("term").alias("term"), "tf_idf")).alias("scores"),
-        F.sqrt(F.sum(F.col("tf_idf") ** 2)).alias("len"))
+    """``(doc_id, terms, weights)``: a document's non-zero scores, divided by their length as a vector.
+
+    Scores without a document are left out by the aggregate, not by a filter on ``doc_id``: Spark
+    would push that filter into one of the two uses of the term counts and then count the terms twice.
+    """
+    score = F.struct(F.xxhash64("term").alias("term"), "tf_idf")
+    docs = scores.where("tf_idf != 0").groupBy("doc_id").agg(
+        F.collect_list(F.when(F.col("doc_id").isNotNull(), score)).alias("scores"),
+        F.sqrt(F.sum(F.col("tf_idf") ** 2)).alias("len")).where(F.size("scores") > 0)
     return docs.select("doc_id", F.col("scores.term").alias("terms"),
                        F.transform("scores.tf_idf", lambda score: score / F.col("len")).alias("weights"))
 

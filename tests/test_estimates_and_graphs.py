@@ -6,9 +6,10 @@ import os
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from tessera.operators.graph import connected_components
-from tessera.operators import similarity
+from tessera.operators import similarity, text
 from tessera.plans import auth, corpus
 
 SCALE = "sf0.01"
@@ -115,6 +116,16 @@ def test_similarity_matches_dense_product(spark, folder):
     assert got == sorted(want)
 
 
+def test_document_vectors_count_terms_once(spark):
+    docs = spark.createDataFrame([("a", "x y y"), ("b", "x z"), (None, "x z z z"), (None, None), ("c", ""), ("b", "z w")],
+                                 "doc_id string, text string").withColumn("text", F.coalesce("text", F.lit("")))
+    vectors = similarity.document_vectors(text.tf_idf(docs))
+    rows = vectors.collect()
+    assert {r.doc_id for r in rows} == {"a", "b"} and len(rows) == 2
+    assert all(abs(sum(w * w for w in r.weights) - 1) < 1e-12 and len(r.terms) == len(r.weights) for r in rows)
+    assert "ReusedExchange" in vectors._jdf.queryExecution().executedPlan().toString()
+
+
 def test_comparing_all_documents_shuffles_no_vectors(spark):
     scores = spark.createDataFrame([(f"d{i}", f"t{(i * j) % 7}", 1.0) for i in range(40) for j in (1, 2, 3)],
                                    "doc_id string, term string, tf_idf double").distinct()
