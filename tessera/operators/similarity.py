@@ -90,17 +90,18 @@ class _Lookup:
         self.column = np.where(self.dense, np.cumsum(self.dense) - 1, -1)
 
     def products(self, other: _Block, most: int) -> np.ndarray:
-        """Dot products of all documents with those of ``other``, ``most`` single products at a time."""
+        """Dot products of the documents of ``other``, one a row, with all own ones, ``most`` single products at a time."""
         place = np.minimum(np.searchsorted(self.terms, other.terms), len(self.terms) - 1)
         shared = self.terms[place] == other.terms
         place, docs, weights = place[shared], other.docs[shared], other.weights[shared]
-        sums = np.zeros((self.block.size, other.size))
+        size = self.block.size
+        sums = np.zeros((other.size, size))
         own_column, column = np.repeat(self.column, self.held), self.column[place]
         for first in range(0, int(self.dense.sum()), DENSE_COLUMNS):
             sides = []
-            for size, at, columns, values in ((self.block.size, self.docs, own_column, self.weights),
-                                              (other.size, docs, column, weights)):
-                side = np.zeros((size, DENSE_COLUMNS if first else min(DENSE_COLUMNS, int(self.dense.sum()))))
+            for rows, at, columns, values in ((other.size, docs, column, weights),
+                                              (size, self.docs, own_column, self.weights)):
+                side = np.zeros((rows, DENSE_COLUMNS if first else min(DENSE_COLUMNS, int(self.dense.sum()))))
                 here = (columns >= first) & (columns < first + DENSE_COLUMNS)
                 side[at[here], columns[here] - first] = values[here]
                 sides.append(side)
@@ -114,9 +115,11 @@ class _Lookup:
             held = self.held[place[start:stop]]
             own = np.arange(done[stop] - done[start]) + np.repeat(
                 self.starts[place[start:stop]] - done[start:stop] + done[start], held)
-            cells = self.docs[own] * other.size + np.repeat(docs[start:stop], held)
-            sums += np.bincount(cells, self.weights[own] * np.repeat(weights[start:stop], held),
-                                minlength=sums.size).reshape(sums.shape)
+            # The scores of a block are in the order of its documents, so these touch only a few rows.
+            low, high = docs[start], docs[stop - 1] + 1
+            cells = self.docs[own] + np.repeat((docs[start:stop] - low) * size, held)
+            sums[low:high] += np.bincount(cells, self.weights[own] * np.repeat(weights[start:stop], held),
+                                          minlength=(high - low) * size).reshape(-1, size)
             start = stop
         return sums
 
@@ -127,7 +130,9 @@ def _best(sums: np.ndarray, k: int, floor: np.ndarray | None) -> tuple[np.ndarra
     A row's floor is a value that ``k`` others are known to reach; smaller ones are left out.
     """
     if floor is None:
-        floor = np.partition(sums, -k, axis=1)[:, -k] if sums.shape[1] > k else np.zeros(len(sums))
+        # The largest values of k different parts of a row are k values that reach the smallest of them.
+        parts = np.arange(0, sums.shape[1], max(1, sums.shape[1] // (16 * k)))
+        floor = np.partition(np.maximum.reduceat(sums, parts, axis=1), -k, axis=1)[:, -k] if len(parts) > k else np.zeros(len(sums))
     tie = 2 * 10.0 ** -TIE_DECIMALS
     rows, columns = np.nonzero(sums > np.maximum(floor - tie, MIN_SIMILARITY)[:, None])
     values = sums[rows, columns]
@@ -153,7 +158,7 @@ def _block_pair_top_k(k: int, pair_budget: int):
                 sums = lookup.products(other, pair_budget)
                 if one == two:
                     np.fill_diagonal(sums, 0)
-                sides = [(one, own, other, sums)] + ([(two, other, own, sums.T)] if one != two else [])
+                sides = [(two, other, own, sums)] + ([(one, own, other, sums.T)] if one != two else [])
                 for block, docs, others, values in sides:
                     rows, columns, floors[block] = _best(values, k, floors.get(block))
                     yield pa.RecordBatch.from_arrays(
@@ -163,7 +168,7 @@ def _block_pair_top_k(k: int, pair_budget: int):
 
 
 def similar_documents(scores: DataFrame, k: int = 5, block_size: int = BLOCK_DOCS,
-                      pair_budget: int = 2_000_000) -> DataFrame:
+                      pair_budget: int = 200_000) -> DataFrame:
     """For each document, its ``k`` most similar other documents.
 
     ``(doc_id, rank, other_doc_id, similarity)``; ranks break ties (within

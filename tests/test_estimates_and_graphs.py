@@ -5,6 +5,7 @@ import os
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -126,6 +127,24 @@ def test_document_vectors_count_terms_once(spark):
     assert "ReusedExchange" in vectors._jdf.queryExecution().executedPlan().toString()
 
 
+def test_rare_terms_are_added_to_a_few_documents_at_a_time(monkeypatch):
+    chance = np.random.default_rng(4)
+    tables = [chance.random((size, 300)) * (chance.random((size, 300)) < 0.05) for size in (90, 70)]
+    blocks = [similarity._Block(pa.array([{"doc_id": str(i), "terms": np.flatnonzero(row).tolist(), "weights": row[row > 0].tolist()}
+                                          for i, row in enumerate(table)])) for table in tables]
+    summed, bincount = [], np.bincount
+    monkeypatch.setattr(np, "bincount", lambda *args, minlength: summed.append(minlength) or bincount(*args, minlength=minlength))
+    found = similarity._Lookup(blocks[0]).products(blocks[1], 500)
+    true = tables[1] @ tables[0].T
+    assert found.shape == true.shape and np.allclose(found, true)
+    assert summed and max(summed) < true.size / 4
+    for values in (found, found.T):
+        rows, columns, floor = similarity._best(values, 2, None)
+        for row, own in enumerate(values):
+            order = [c for c in np.lexsort((np.arange(len(own)), -np.round(own, 9)))[:2] if own[c] > 1e-12]
+            assert columns[rows == row].tolist() == order
+
+
 def test_comparing_all_documents_shuffles_no_vectors(spark):
     scores = spark.createDataFrame([(f"d{i}", f"t{(i * j) % 7}", 1.0) for i in range(40) for j in (1, 2, 3)],
                                    "doc_id string, term string, tf_idf double").distinct()
