@@ -211,9 +211,10 @@ def find_terms(docs: DataFrame, terms: DataFrame) -> DataFrame:
     spans = F.expr(_running(
         rows, SPAN, "{at} + x.gap + x.size",
         "named_struct('start', {at} + x.gap, 'end', {at} + x.gap + x.size, 'value', x.label)", "x.label IS NOT NULL"))
-    # Copies go before the join, and the table cuts it off from later joins, so that Spark can split these.
-    return materialize(keyed.dropDuplicates(["text_key"]).join(held, "text_key")
-                       .select("text_key", spans.alias("term")), "personal-data-spans")
+    # Few texts hold a term, so the join comes first and only its spans are shuffled to drop copies.  Each step
+    # is a table of its own, so that Spark can split the joins on either side where a text has many copies.
+    spans_of_docs = materialize(keyed.join(held, "text_key").select("text_key", spans.alias("term")), "personal-data-spans")
+    return materialize(spans_of_docs.dropDuplicates(["text_key"]), "personal-data-text-spans")
 
 
 def find_personal_data(docs: DataFrame, generalise_at: float = 0.6, remove_at: float = 0.9,

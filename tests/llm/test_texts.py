@@ -173,6 +173,18 @@ def test_terms_that_give_an_address_away_are_removed(spark):
     assert all("Zarquon" not in rows[i] and "[email]" in rows[i] and "things" in rows[i] for i in range(5))
 
 
+def test_texts_are_not_shuffled_to_find_terms(spark, monkeypatch):
+    # The name is made up for this test.
+    docs = table(spark, ["ask Zarquon now", "ask Zarquon now", "nobody here", "", "zarquon"])
+    terms = spark.createDataFrame([("zarquon", "[term]")], "word string, label string").selectExpr("xxhash64(word) AS term", "label")
+    plans, write = {}, privacy.materialize
+    monkeypatch.setattr(privacy, "materialize", lambda df, purpose: plans.update(
+        {purpose: df._jdf.queryExecution().sparkPlan().toString()}) or write(df, purpose))
+    found = sorted([(s.start, s.end, s.value) for s in r.term] for r in privacy.find_terms(docs, terms).collect())
+    assert found == [[(0, 7, "[term]")], [(4, 11, "[term]")]]
+    assert "Join" in plans["personal-data-spans"] and "Aggregate" not in plans["personal-data-spans"]
+
+
 def test_telling_terms_are_removed_from_every_text(spark):
     # The person and address are made up for this test.
     plain = "we met and talked about plain things in a room and then went home again for the rest of the day"
